@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lodgestar.plans import analytics, checks, dimensions, facts, profile, refresh, reports
 from lodgestar.session import new_work_dir
-from lodgestar.sources.extract import read_extract, stage_extract, staging_row_count
+from lodgestar.sources import extract as extract_source
+from lodgestar.sources.extract import read_extract
 from lodgestar.sources.warehouse import read_star, read_table, write_table
 
 EXTRACT_FILE = "bookings.parquet"
@@ -83,8 +84,9 @@ def lookup_coverage(spark, root):
 
 
 # The extract before loading.
-def stage_extract_job(spark, root): return stage_extract(extract_at(spark, root))
-def staging_row_count_job(spark, root): return staging_row_count(extract_at(spark, root))
+def stage_extract(spark, root): return extract_source.stage_extract(extract_at(spark, root))
+def staging_row_count(spark, root):
+    return extract_source.staging_row_count(extract_at(spark, root))
 def extract_quality_report(spark, root):
     return profile.extract_quality_report(extract_at(spark, root))
 def date_week_conflicts(spark, root): return profile.date_week_conflicts(extract_at(spark, root))
@@ -134,5 +136,3 @@ def load_reconciliation(spark, root):
                                        new_work_dir(spark, "reconcile"))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")
-           and name not in {"annotations", "DataFrame", "SparkSession", "F"}]
