@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgestar.plans import analytics, checks, dimensions, facts, profile, refresh, reports
+from lodgestar.plans import (analytics, checks, dimensions, facts, graph, profile, refresh,
+                             reports)
 from lodgestar.session import new_work_dir
 from lodgestar.sources import extract as extract_source
 from lodgestar.sources.extract import read_extract
@@ -136,3 +137,14 @@ def load_reconciliation(spark, root):
                                        new_work_dir(spark, "reconcile"))
 
 
+
+
+# Relationship analysis on the booking graph.
+
+def graph_vertices(spark, root): return graph.graph_vertices(_star(spark, root))
+def graph_edges(spark, root): return graph.graph_edges(_star(spark, root))
+def graph_match(spark, root): return graph.graph_match(_star(spark, root))
+def guest_segment_components(spark, root):
+    return graph.guest_segment_components(_star(spark, root))
+def relationship_pagerank(spark, root):
+    return graph.relationship_pagerank(_star(spark, root))

@@ -7,7 +7,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from lodgestar.session import build_session  # noqa: E402
+
+def _session():
+    from lodgestar.session import build_session
+    return build_session("local[4]", app_name="lodgestar-tests", shuffle_partitions=8,
+                         extra_conf={"spark.driver.memory": "4g"})
 
 
 def data_dir(scale: str) -> str:
@@ -16,8 +20,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="lodgestar-tests", shuffle_partitions=8,
-                            extra_conf={"spark.driver.memory": "4g"})
+    session = _session()
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lodgestar-test-"))
     yield session
