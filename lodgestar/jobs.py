@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgestar.plans import (analytics, checks, dimensions, facts, graph, profile, refresh,
-                             reports)
+from lodgestar.plans import (analytics, checks, dimensions, estimates, facts, graph, profile,
+                             forecast, refresh, reports, risk)
 from lodgestar.session import new_work_dir
 from lodgestar.sources import extract as extract_source
 from lodgestar.sources.extract import read_extract
@@ -148,3 +148,21 @@ def guest_segment_components(spark, root):
     return graph.guest_segment_components(_star(spark, root))
 def relationship_pagerank(spark, root):
     return graph.relationship_pagerank(_star(spark, root))
+
+
+# Estimates and samples.
+def approx_distinct_guest_profiles_by_month(spark, root):
+    return estimates.approx_distinct_guest_profiles_by_month(extract_at(spark, root))
+def approx_adr_quantiles_by_hotel(spark, root):
+    return estimates.approx_adr_quantiles_by_hotel(_star(spark, root))
+def approx_top_countries(spark, root):
+    return estimates.approx_top_countries(extract_at(spark, root))
+def stratified_booking_sample(spark, root, seed: int = 42):
+    return estimates.stratified_booking_sample(extract_at(spark, root), seed=seed)
+
+
+# Predictive jobs.
+def cancellation_risk_model(spark, root):
+    return risk.cancellation_risk_model(extract_at(spark, root))
+def monthly_demand_forecast(spark, root):
+    return forecast.monthly_demand_forecast(_star(spark, root))
