@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgestar.plans import (analytics, checks, dimensions, estimates, facts, graph, profile,
-                             forecast, refresh, reports, risk)
+                             forecast, incremental, refresh, reports, risk)
 from lodgestar.session import new_work_dir
 from lodgestar.sources import extract as extract_source
 from lodgestar.sources.extract import read_extract
@@ -166,3 +166,9 @@ def cancellation_risk_model(spark, root):
     return risk.cancellation_risk_model(extract_at(spark, root))
 def monthly_demand_forecast(spark, root):
     return forecast.monthly_demand_forecast(_star(spark, root))
+
+
+def incremental_extract_load(spark, root):
+    """First incremental run over the extract into a fresh growing warehouse."""
+    return incremental.incremental_extract_load(spark, extract_at(spark, root),
+                                                new_work_dir(spark, "incremental"))

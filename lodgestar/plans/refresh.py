@@ -185,3 +185,24 @@ def load_reconciliation(spark: SparkSession, extract: DataFrame, run_dir: str) -
                        F.coalesce(e == a, e.isNull() & a.isNull()).alias("passed"),
                        rank[F.col("check_name")].alias("__o"))
             .orderBy("__o").drop("__o"))
+
+
+def append_capped_load(spark: SparkSession, extract: DataFrame, star: Star, fact_path: str,
+                       cap: int = 50_000) -> DataFrame:
+    """Append up to ``cap`` facts resolved against ``star``'s dimensions to the
+    fact table stored at ``fact_path``, continuing its booking_id sequence.
+
+    Existing fact files are never touched: the new rows land as new files of
+    the same table. Returns the appended rows, read back.
+    """
+    from lodgestar.plans.facts import capped_fact_load
+
+    current = spark.read.parquet(fact_path)
+    top = current.agg(F.max("booking_id")).collect()[0][0] or 0
+    dims = {name: star.dimension(name) for name, _ in DIMENSIONS}
+    new_rows = capped_fact_load(extract, dims, int(top), cap)
+    staged = f"{fact_path.rstrip('/')}_append_{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    write_table(new_rows, staged)
+    appended = spark.read.parquet(staged)
+    appended.write.mode("append").parquet(fact_path)
+    return spark.read.parquet(fact_path).where(F.col("booking_id") > F.lit(int(top)))
