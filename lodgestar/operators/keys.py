@@ -7,10 +7,18 @@ counts of earlier partitions. The offsets come from a one-row-per-partition
 aggregate, so the only extra data movement is a table as long as the number of
 partitions.
 
-Keys repeat across runs when the partition contents and their order repeat:
-either the frame is hash-partitioned and sorted here on all of ``order_cols``
-(ties are then identical rows), or the caller passes a frame read straight
-from files, whose split into partitions and row order are fixed by the files.
+The row counts and the numbering are two evaluations of the same frame, so
+both must see identical partitions. Two ways guarantee it:
+
+* With ``order_cols`` the rows are shuffled into a fixed number of partitions
+  by a hash *expression* of those columns and sorted on them (ties are then
+  identical rows). A user-sized shuffle on an expression is neither dropped
+  as redundant when the input is already partitioned by the same columns nor
+  resized by adaptive execution, so every evaluation, and every rerun, cuts
+  the rows the same way.
+* Without ``order_cols`` the caller must pass a frame read straight from
+  files (filters and projections allowed, no shuffle): file splits and the
+  row order inside them are fixed by the files themselves.
 """
 
 from __future__ import annotations
@@ -34,7 +42,8 @@ def dense_keys(df: DataFrame, key: str, order_cols: list[str] | None = None,
     """
     if order_cols:
         n = num_partitions or shuffle_partitions(df.sparkSession)
-        df = df.repartition(n, *order_cols).sortWithinPartitions(*order_cols)
+        df = (df.repartition(n, F.xxhash64(*order_cols))
+              .sortWithinPartitions(*order_cols))
     tagged = (df.withColumn(_PID, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()
                           - F.shiftleft(F.col(_PID).cast("long"), 33)))
