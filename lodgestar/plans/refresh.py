@@ -50,11 +50,7 @@ def write_dimensions(spark: SparkSession, extract: DataFrame, run_dir: str,
 
 
 def read_run(spark: SparkSession, run_dir: str) -> Star:
-    t = {name: conform_table(spark.read.parquet(_path(run_dir, name)), name)
-         for name in [FACT] + [n for n, _ in DIMENSIONS]}
-    return Star(fact=t[FACT], date=t["dim_date"], hotel=t["dim_hotel"], guest=t["dim_guest"],
-                market_segment=t["dim_market_segment"], room=t["dim_room"],
-                stay=t["dim_stay"], booking_status=t["dim_booking_status"])
+    return Star(lambda name: conform_table(spark.read.parquet(_path(run_dir, name)), name))
 
 
 def build_run(spark: SparkSession, extract: DataFrame, run_dir: str) -> Star:

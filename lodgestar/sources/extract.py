@@ -77,12 +77,20 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_extract(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read extract files (Parquet or headed CSV) by column name."""
+def read_extract(spark: SparkSession, path: str, fmt: str = "parquet",
+                 declared: bool = True) -> DataFrame:
+    """Read extract files (Parquet or headed CSV) by column name.
+
+    For Parquet written with the declared types, ``declared`` hands the schema
+    to the reader (no inference job); set it off for files whose physical
+    types differ, which are then cast by name.
+    """
     if fmt == "csv":
         # Header names drive the mapping; all values arrive as text and are
         # cast once, so no inference pass runs over the files.
         return conform(spark.read.option("header", True).csv(path))
+    if declared:
+        return conform(spark.read.schema(EXTRACT_SCHEMA).parquet(path))
     return conform(spark.read.parquet(path))
 
 

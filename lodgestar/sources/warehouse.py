@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,44 +82,64 @@ def conform_table(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in TABLE_SCHEMAS[name]])
 
 
-@dataclass(frozen=True)
 class Star:
-    """The eight tables of one warehouse."""
+    """The eight tables of one warehouse, each opened on first use.
 
-    fact: DataFrame
-    date: DataFrame
-    hotel: DataFrame
-    guest: DataFrame
-    market_segment: DataFrame
-    room: DataFrame
-    stay: DataFrame
-    booking_status: DataFrame
+    Queries touch two or three tables; opening only those saves the file
+    listing and footer reads of the others.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame]):
+        self._loader = loader
+        self._opened: dict[str, DataFrame] = {}
+
+    @classmethod
+    def of(cls, frames: dict[str, DataFrame]) -> "Star":
+        return cls(lambda name: frames[name])
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = self._loader(name)
+        return self._opened[name]
+
+    def replace(self, name: str, df: DataFrame) -> "Star":
+        """A star that reads ``df`` for one table and this star for the others."""
+        return Star(lambda n: df if n == name else self.table(n))
 
     def dimension(self, name: str) -> DataFrame:
-        return getattr(self, name[len("dim_"):] if name.startswith("dim_") else name)
+        return self.table(name if name.startswith("dim_") else f"dim_{name}")
 
     def tables(self) -> list[tuple[str, DataFrame]]:
         return [(FACT, self.fact)] + [(n, self.dimension(n)) for n, _ in DIMENSIONS]
 
+    fact = property(lambda self: self.table(FACT))
+    date = property(lambda self: self.table("dim_date"))
+    hotel = property(lambda self: self.table("dim_hotel"))
+    guest = property(lambda self: self.table("dim_guest"))
+    market_segment = property(lambda self: self.table("dim_market_segment"))
+    room = property(lambda self: self.table("dim_room"))
+    stay = property(lambda self: self.table("dim_stay"))
+    booking_status = property(lambda self: self.table("dim_booking_status"))
+
 
 def table_path(root: str, name: str, prefix: str = "dw_", suffix: str = ".parquet") -> str:
     return f"{root.rstrip('/')}/{prefix}{name}{suffix}"
 
 
 def read_table(spark: SparkSession, root: str, name: str, prefix: str = "dw_",
-               suffix: str = ".parquet") -> DataFrame:
-    return conform_table(spark.read.parquet(table_path(root, name, prefix, suffix)), name)
+               suffix: str = ".parquet", declared: bool = True) -> DataFrame:
+    """Read one table; with ``declared`` the table schema is given to the reader,
+    which then skips the footer-reading job that schema inference runs."""
+    path = table_path(root, name, prefix, suffix)
+    if declared:
+        return spark.read.schema(table_schema(name)).parquet(path)
+    return conform_table(spark.read.parquet(path), name)
 
 
 def read_star(spark: SparkSession, root: str, prefix: str = "dw_",
               suffix: str = ".parquet") -> Star:
-    """Read the eight tables stored as ``<root>/<prefix><table><suffix>``."""
-    t = {name: read_table(spark, root, name, prefix, suffix)
-         for name in [FACT] + [n for n, _ in DIMENSIONS]}
-    return Star(fact=t[FACT], date=t["dim_date"], hotel=t["dim_hotel"],
-                guest=t["dim_guest"], market_segment=t["dim_market_segment"],
-                room=t["dim_room"], stay=t["dim_stay"],
-                booking_status=t["dim_booking_status"])
+    """The eight tables stored as ``<root>/<prefix><table><suffix>``, opened lazily."""
+    return Star(lambda name: read_table(spark, root, name, prefix, suffix))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
