@@ -172,3 +172,9 @@ def incremental_extract_load(spark, root):
     """First incremental run over the extract into a fresh growing warehouse."""
     return incremental.incremental_extract_load(spark, extract_at(spark, root),
                                                 new_work_dir(spark, "incremental"))
+
+
+def cancellation_by_lead_time_band(spark, root):
+    return analytics.cancellation_by_lead_time_band(_star(spark, root))
+def guest_country_segment_mix(spark, root):
+    return analytics.guest_country_segment_mix(_star(spark, root))

@@ -1,0 +1,49 @@
+"""Finding and removing repeated rows without shuffling every row.
+
+Repeats are rare (a re-delivered file, a double append), yet a plain
+``groupBy(all columns)`` or ``dropDuplicates`` shuffles every row at full
+width. Here only a 64-bit signature of each row crosses the network first;
+the exact, full-width grouping then runs on just the rows whose signature
+occurs more than once. Signature collisions only add candidates, never lose
+a repeat, so results are exact.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lodgestar.operators.sketches import null_safe_signature
+
+_SIG = "__signature"
+
+
+def signature(cols: list) -> Column:
+    """64-bit hash of the columns that tells nulls apart from values."""
+    return F.xxhash64(null_safe_signature([F.col(c) if isinstance(c, str) else c
+                                           for c in cols]))
+
+
+def repeated_signatures(df: DataFrame, cols: list) -> DataFrame:
+    """Signatures occurring in two or more rows (map-side combined counts)."""
+    return (df.select(signature(cols).alias(_SIG)).groupBy(_SIG)
+            .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(_SIG))
+
+
+def repeat_candidates(df: DataFrame, cols: list) -> DataFrame:
+    """The rows whose signature repeats: every repeated row, plus rare collisions."""
+    hot = repeated_signatures(df, cols)
+    return (df.withColumn(_SIG, signature(cols)).join(hot, _SIG, "left_semi").drop(_SIG))
+
+
+def distinct_by(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row per distinct value of ``cols`` (the first copy kept arbitrarily).
+
+    Rows with a unique signature pass through untouched in their partitions;
+    only the candidates are deduplicated with a shuffle.
+    """
+    hot = repeated_signatures(df, cols)
+    tagged = df.withColumn(_SIG, signature(cols))
+    single = tagged.join(hot, _SIG, "left_anti").drop(_SIG)
+    repeated = tagged.join(hot, _SIG, "left_semi").drop(_SIG).dropDuplicates(cols)
+    return single.unionByName(repeated)

@@ -209,3 +209,41 @@ def party_size_by_hotel(star: Star) -> DataFrame:
                       F.col("bookings").cast("long").alias("bookings"),
                       F.coalesce(F.col("cancel_sum"), F.lit(0)).cast("long")
                       .alias("total_cancellations"))
+
+
+# Lead-time bands (days from booking to arrival), lower bounds in order.
+LEAD_TIME_BANDS = [(0, "0-30"), (31, "31-90"), (91, "91-180"), (181, "181-365"),
+                   (366, "over 365")]
+
+
+def lead_time_band(col="lead_time"):
+    band = F.lit(None).cast("string")
+    for lower, label in LEAD_TIME_BANDS:
+        band = F.when(F.col(col) >= lower, F.lit(label)).otherwise(band)
+    return band
+
+
+def cancellation_by_lead_time_band(star: Star) -> DataFrame:
+    """Bookings, cancellations and rate per hotel type and lead-time band.
+
+    Lead time is the strongest single driver of cancellation, so this is the
+    first table a revenue manager reads when setting deposit rules. Negative
+    or missing lead times form a null band.
+    """
+    fact = star.fact.withColumn("lead_time_band", lead_time_band())
+    out = fact_rollup(fact, [(star.hotel, "hotel_id")], [],
+                      ["bookings", "cancel_sum", "cancel_known"], text_by=["hotel_type"],
+                      extra_keys=["lead_time_band"])
+    return _rate_columns(out, "hotel_type", "lead_time_band")
+
+
+def guest_country_segment_mix(star: Star) -> DataFrame:
+    """Bookings and revenue per (guest country, market segment): which markets
+    reach which customers, the relationship question of the booking graph."""
+    out = fact_rollup(star.fact, [(star.guest, "guest_id"),
+                                  (star.market_segment, "market_segment_id")], [],
+                      ["bookings", "revenue"], text_by=["country", "market_segment"])
+    return (out.select("country", "market_segment",
+                       F.col("bookings").cast("long").alias("total_bookings"),
+                       F.col("revenue").alias("total_revenue"))
+            .orderBy(F.desc_nulls_last("total_revenue")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.text import group_key
+from lodgestar.operators.duplicates import repeat_candidates
 from lodgestar.sources.warehouse import (DIMENSIONS, FACT, FACT_COLUMNS, FOREIGN_KEYS,
                                          TABLE_SCHEMAS, TEXT_LIMITS, Star)
 
@@ -63,7 +64,12 @@ def _natural_columns(name: str) -> list:
 
 
 def _duplicate_rows(df: DataFrame, cols: list) -> DataFrame:
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    """Rows equal to another row on ``cols`` (nulls equal), as one count."""
+    projected = df.select(*cols)
+    names = projected.columns
+    if len(names) > 1:
+        projected = repeat_candidates(projected, names)
+    groups = projected.groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))
                       .cast("long").alias("violations"))
 
@@ -101,7 +107,7 @@ def sample_rows(star: Star, n: int = 20) -> DataFrame:
 def duplicate_fact_rows(star: Star) -> DataFrame:
     """Groups of facts identical except for booking_id (reported, not removed)."""
     others = [c for c in FACT_COLUMNS if c != "booking_id"]
-    groups = star.fact.groupBy(*others).agg(
+    groups = repeat_candidates(star.fact, others).groupBy(*others).agg(
         F.count(F.lit(1)).alias("copies"), F.min("booking_id").alias("first_booking_id"))
     return groups.where(F.col("copies") >= 2)
 

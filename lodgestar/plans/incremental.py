@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgestar.operators.duplicates import distinct_by
 from lodgestar.plans import growing
 from lodgestar.plans.facts import reject_reason
 from lodgestar.sources.extract import LINE_KEY
 
 LOADED_FILES = "_loaded_files"
+STAGED = "_staged_lines"
 RESULT_SCHEMA = ("extract_file string, lines_read bigint, facts_loaded bigint, "
                  "rows_rejected bigint")
 
@@ -39,8 +41,15 @@ def incremental_extract_load(spark: SparkSession, extract: DataFrame, root: str)
         batch_id = int(done.agg(F.max(growing.BATCH)).collect()[0][0] or 0) + 1
     if new.limit(1).count() == 0:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    # A re-delivered file repeats its lines exactly: read each line once.
-    lines = new.dropDuplicates(LINE_KEY)
+    # A re-delivered file repeats its lines exactly: read each line once. The
+    # distinct lines feed a dozen branches of the load, so they are written
+    # once (in this batch's partition of a staging table) and read back.
+    staged = f"{root.rstrip('/')}/{STAGED}"
+    (distinct_by(new, LINE_KEY).withColumn(growing.BATCH, F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(growing.BATCH).parquet(staged))
+    lines = (spark.read.parquet(staged).where(F.col(growing.BATCH) == batch_id)
+             .drop(growing.BATCH))
     growing.append_batch(spark, lines, root, batch_id)
     report = (lines.groupBy("extract_file").agg(
         F.count(F.lit(1)).alias("lines_read"),

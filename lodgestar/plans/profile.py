@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lodgestar.functions.dates import arrival_date, month_number
 from lodgestar.functions.measures import total_guests, total_nights
 from lodgestar.functions.text import digits_only
+from lodgestar.operators.duplicates import repeat_candidates
 from lodgestar.sources.extract import EXTRACT_COLUMNS, LINE_KEY
 
 # Declared text lengths the warehouse will enforce on extract columns.
@@ -67,8 +68,13 @@ def date_week_conflicts(extract: DataFrame) -> DataFrame:
 
 
 def repeated_extract_lines(extract: DataFrame) -> DataFrame:
-    """Source lines that occur in two or more extract rows (re-delivered files)."""
-    return (extract.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    """Source lines that occur in two or more extract rows (re-delivered files).
+
+    Only line signatures are shuffled to find the candidates; the exact count
+    runs on the candidate rows alone.
+    """
+    candidates = repeat_candidates(extract.select(*LINE_KEY), LINE_KEY)
+    return (candidates.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).cast("long").alias("copies"))
             .where(F.col("copies") >= 2))
 
 

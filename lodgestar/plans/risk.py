@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lodgestar.functions.dates import month_number
 from lodgestar.functions.text import null_sentinel_to_null, text_to_count
+from lodgestar.operators.duplicates import distinct_by
 from lodgestar.sources.extract import LINE_KEY
 
 CATEGORICAL = ["hotel", "country", "market_segment", "distribution_channel",
@@ -59,7 +60,7 @@ def _feature_stages():
 
 def distinct_labelled_lines(extract: DataFrame) -> DataFrame:
     """One row per source line with a known label (repeated deliveries are copies)."""
-    return extract.where(F.col("is_canceled").isNotNull()).dropDuplicates(LINE_KEY)
+    return distinct_by(extract.where(F.col("is_canceled").isNotNull()), LINE_KEY)
 
 
 def cancellation_risk_model(extract: DataFrame,
