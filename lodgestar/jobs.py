@@ -9,7 +9,6 @@ shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgestar.plans import (analytics, checks, dimensions, estimates, facts, graph, profile,
                              forecast, incremental, refresh, reports, risk)

@@ -72,3 +72,15 @@ def finish_rates(df: DataFrame) -> DataFrame:
         "cancellation_rate": F.when(F.col("cancel_known") > 0,
                                     F.col("cancel_sum") / F.col("cancel_known")),
     })
+
+
+def canonical_text(dim: DataFrame, key: str, col: str) -> DataFrame:
+    """(key, __g, col) with col replaced by its group's smallest trimmed spelling.
+
+    Meant for small dimensions: a large aggregation can then group by a plain
+    string (a hash aggregate) instead of carrying a string minimum, which
+    Spark can only compute with a sort-based aggregate, through every row.
+    """
+    labelled = dim.select(key, group_key(col).alias("__g"), shown(col).alias("__s"))
+    canon = labelled.groupBy("__g").agg(F.min("__s").alias(col))
+    return labelled.join(canon, "__g", "left").select(key, "__g", col)

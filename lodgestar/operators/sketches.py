@@ -23,8 +23,14 @@ def null_safe_signature(cols: list[Column]) -> Column:
 
 
 def distinct_estimate(cols: list[Column], relative_sd: float = 0.01) -> Column:
-    """HyperLogLog++ estimate of distinct tuples of ``cols`` (as a double)."""
-    return F.approx_count_distinct(null_safe_signature(cols), rsd=relative_sd).cast("double")
+    """HyperLogLog++ estimate of distinct tuples of ``cols`` (as a double).
+
+    The tuple is first reduced to one 64-bit hash, so the sketch hashes a
+    long instead of walking a wide struct; at 2^64 the extra collisions are
+    far below the sketch's own error.
+    """
+    return F.approx_count_distinct(F.xxhash64(null_safe_signature(cols)),
+                                   rsd=relative_sd).cast("double")
 
 
 def quantiles(col: Column, probabilities: list[float], accuracy: int = 10_000) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.text import group_key, shown
-from lodgestar.operators.rollup import fact_rollup, finish_rates, pre_aggregate
+from lodgestar.operators.rollup import canonical_text, fact_rollup, finish_rates, pre_aggregate
 from lodgestar.sources.warehouse import Star
 
 
@@ -91,13 +91,12 @@ def guest_hotel_segments(star: Star) -> DataFrame:
     """Distinct (guest profile, hotel type, segment) sharing at least one booking."""
     links = (star.fact.select("guest_id", "hotel_id", "market_segment_id")
              .where(F.col("guest_id").isNotNull()).distinct())
+    hotels = canonical_text(star.hotel, "hotel_id", "hotel_type").drop("__g")
+    segments = canonical_text(star.market_segment, "market_segment_id",
+                              "market_segment").drop("__g")
     joined = (links.join(star.guest.select("guest_id"), "guest_id", "left_semi")
-              .join(star.hotel, "hotel_id").join(star.market_segment, "market_segment_id"))
-    grouped = joined.groupBy("guest_id", group_key("hotel_type").alias("__gh"),
-                             group_key("market_segment").alias("__gs")).agg(
-        F.min(shown("hotel_type")).alias("hotel_type"),
-        F.min(shown("market_segment")).alias("market_segment"))
-    return grouped.select("guest_id", "hotel_type", "market_segment")
+              .join(hotels, "hotel_id").join(segments, "market_segment_id"))
+    return joined.select("guest_id", "hotel_type", "market_segment").distinct()
 
 
 def revenue_by_segment(star: Star) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lodgestar.functions.text import group_key
 from lodgestar.operators.duplicates import repeat_candidates
-from lodgestar.sources.warehouse import (DIMENSIONS, FACT, FACT_COLUMNS, FOREIGN_KEYS,
-                                         TABLE_SCHEMAS, TEXT_LIMITS, Star)
+from lodgestar.sources.warehouse import (DIMENSIONS, FACT_COLUMNS, FOREIGN_KEYS, TABLE_SCHEMAS,
+                                         TEXT_LIMITS, Star)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -131,6 +131,3 @@ def lookup_coverage(extract: DataFrame, dim_hotel: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("__dims").isNull(), F.col("__rows"))), F.lit(0))
         .cast("long").alias("unmatched_rows"))
 
-
-__all__ = ["table_row_counts", "orphan_foreign_keys", "constraint_audit", "sample_rows",
-           "duplicate_fact_rows", "lookup_coverage", "FACT"]

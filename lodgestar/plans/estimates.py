@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgestar.functions.dates import arrival_date
 from lodgestar.functions.text import group_key, shown, text_to_count
+from lodgestar.operators.rollup import canonical_text
 from lodgestar.operators.sketches import bernoulli_sample, distinct_estimate, quantiles
 from lodgestar.sources.extract import LINE_KEY
 from lodgestar.sources.warehouse import Star
@@ -29,17 +30,6 @@ def approx_distinct_guest_profiles_by_month(extract: DataFrame,
             .orderBy("year", "month_number"))
 
 
-def canonical_text(dim: DataFrame, key: str, col: str) -> DataFrame:
-    """(key, __g, col) with col replaced by its group's smallest trimmed spelling.
-
-    Meant for small dimensions: it lets a large aggregation group by a plain
-    string without carrying a string minimum through every fact row.
-    """
-    labelled = dim.select(key, group_key(col).alias("__g"), shown(col).alias("__s"))
-    canon = labelled.groupBy("__g").agg(F.min("__s").alias(col))
-    return labelled.join(canon, "__g", "left").select(key, "__g", col)
-
-
 def approx_adr_quantiles_by_hotel(star: Star, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile daily rate per hotel type."""
     hotels = canonical_text(star.hotel, "hotel_id", "hotel_type")

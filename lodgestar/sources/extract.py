@@ -78,17 +78,22 @@ def conform(df: DataFrame) -> DataFrame:
 
 
 def read_extract(spark: SparkSession, path: str, fmt: str = "parquet",
-                 declared: bool = True) -> DataFrame:
+                 declared: bool = True, null_marker: str | None = None) -> DataFrame:
     """Read extract files (Parquet or headed CSV) by column name.
 
     For Parquet written with the declared types, ``declared`` hands the schema
     to the reader (no inference job); set it off for files whose physical
-    types differ, which are then cast by name.
+    types differ, which are then cast by name. CSV files read an empty field
+    as null unless they mark nulls with ``null_marker`` (then an empty quoted
+    field stays an empty string, as in a country of '').
     """
     if fmt == "csv":
         # Header names drive the mapping; all values arrive as text and are
         # cast once, so no inference pass runs over the files.
-        return conform(spark.read.option("header", True).csv(path))
+        reader = spark.read.option("header", True)
+        if null_marker is not None:
+            reader = reader.option("nullValue", null_marker)
+        return conform(reader.csv(path))
     if declared:
         return conform(spark.read.schema(EXTRACT_SCHEMA).parquet(path))
     return conform(spark.read.parquet(path))
