@@ -62,8 +62,7 @@ def bipartite_components(links: DataFrame, left: str, right: str,
 
 def star_pagerank(members: DataFrame, member_id: str, links: list[tuple[str, str]],
                   hubs: list[tuple[str, DataFrame, str]], damping: float = 0.85,
-                  tolerance: float = 1e-12, max_iterations: int = 300, check_every: int = 2,
-                  steps_per_write: int = 2,
+                  tolerance: float = 1e-12, max_iterations: int = 300, check_every: int = 4,
                   member_label: str = "Booking") -> DataFrame:
     """PageRank of an undirected star-shaped bipartite graph.
 
@@ -127,9 +126,8 @@ def star_pagerank(members: DataFrame, member_id: str, links: list[tuple[str, str
 
     x = store.put(hub_state.where(F.col("deg") > 0)
                   .select("label", "id", "deg", (F.lit(1.0 / n) / F.col("deg")).alias("x")))
-    def step(state: DataFrame) -> DataFrame:
-        """One PageRank update of the hub state (label, id, deg, x)."""
-        ranked = member_rank(state).withColumn(
+    for iteration in range(max_iterations):
+        ranked = member_rank(x).withColumn(
             "__share", F.when(F.col("__deg") > 0, F.col("__rank") / F.col("__deg")))
         shares = (ranked.select(F.explode(F.array(*[
             F.struct(F.lit(label).alias("label"), F.col(col).alias("id"))
@@ -137,20 +135,15 @@ def star_pagerank(members: DataFrame, member_id: str, links: list[tuple[str, str
             .where(F.col("h.id").isNotNull())
             .groupBy(F.col("h.label").alias("label"), F.col("h.id").alias("id"))
             .agg(F.sum("__share").alias("s")))
-        return (state.select("label", "id", "deg").join(shares, ["label", "id"], "left")
-                .select("label", "id", "deg",
-                        ((F.lit(c) + F.lit(d) * F.coalesce(F.col("s"), F.lit(0.0)))
-                         / F.col("deg")).alias("x")))
-
-    # Several updates per written snapshot: fewer jobs, still a short plan.
-    for iteration in range(0, max_iterations, steps_per_write):
-        advanced = x
-        for _ in range(steps_per_write):
-            advanced = step(advanced)
-        new = store.put(advanced.join(x.select("label", "id", F.col("x").alias("old")),
-                                      ["label", "id"]))
+        # One update per written snapshot: the next update reads the state
+        # once per link column, so an unwritten state would be recomputed.
+        new = store.put(x.select("label", "id", "deg", F.col("x").alias("old"))
+                        .join(shares, ["label", "id"], "left")
+                        .select("label", "id", "deg", "old",
+                                ((F.lit(c) + F.lit(d) * F.coalesce(F.col("s"), F.lit(0.0)))
+                                 / F.col("deg")).alias("x")))
         x = new.drop("old")
-        if (iteration // steps_per_write) % check_every == check_every - 1:
+        if iteration % check_every == check_every - 1:
             delta = new.agg(F.sum(F.abs(F.col("x") - F.col("old")) * F.col("deg"))
                             .alias("delta")).collect()[0]["delta"] or 0.0
             if delta < tolerance:
