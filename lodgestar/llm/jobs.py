@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgestar.llm import line_dedup, mixing, near_dedup, packing, quality_rules
+from lodgestar.llm import (line_dedup, mixing, near_dedup, packing, quality_rules, secret_scan,
+                           vector_search)
 from lodgestar.llm.tables import read_table, staged
 
 
@@ -53,3 +54,20 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return packing.pack_sequences(docs, default_tokenizer()).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds secrets, with counts per kind and a digest of the basic kinds."""
+    found = secret_scan.find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
+    counts = [F.size(F.filter("secrets", lambda s, kind=rule.kind: s["kind"] == kind)).cast("bigint")
+              .alias(f"n_{rule.kind}") for rule in secret_scan.RULES[:secret_scan.BASE_RULES]]
+    base = F.filter("secrets", lambda s: s["place"] < secret_scan.BASE_RULES)
+    return found.select("doc.doc_id", *counts,
+                        F.sha2(secret_scan.joined_spans(base), 256).alias("base_sha256"),
+                        secret_scan.joined_spans(F.col("secrets")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding, by whole-number inner product."""
+    vectors = staged(vector_search.whole_vectors(read_table(spark, root, "embeddings")), "whole-vectors")
+    return vector_search.nearest_vectors(vectors.where("vec_id % 50 = 0"), vectors)
