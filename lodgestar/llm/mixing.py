@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgestar.llm.tables import row_key, staged, with_new_text
+from lodgestar.session import shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
@@ -21,7 +22,7 @@ MOST_REPEATS = 3
 ROUNDS = 16
 # Rows of the slot table are made in runs of this length, so that no single row
 # expands into all slots of a large source.
-SLOT_RUN = 50_000
+SLOT_RUN = 10_000
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def block_slots(sources: DataFrame, block_words: int, shards: int, seed: int) ->
             .withColumn("slots", F.ceil(F.col("taken") / block_words))
             .withColumn("run", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                     F.floor((F.col("slots") - 1) / SLOT_RUN))))
-            .repartition("source_id", "pass", "run"))
+            .repartition(shuffle_partitions(sources.sparkSession), "source_id", "pass", "run"))
     slots = runs.withColumn("slot", F.explode(F.sequence(
         F.col("run") * SLOT_RUN, F.least("slots", (F.col("run") + 1) * SLOT_RUN) - 1)))
     # A swap-or-not shuffle: every round pairs the indexes off and swaps a pair or
@@ -128,7 +129,8 @@ def mixed_spans(placed: DataFrame, block_words: int = 256, shard_words: int = 1_
     blocks = placed.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
     begin = F.greatest("start", F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.col("words"))
-    return (blocks.join(slots, ["source_id", "block"])
+    # Few source rows make many slots, which the planner would take for a small table.
+    return (blocks.join(slots.hint("merge"), ["source_id", "block"])
             .select("shard", "draw", "pass", "row_key", "doc_id", "start", "size",
                     (begin - F.col("start")).alias("first_word"), (end - begin).alias("words"))
             .where("words > 0"))
