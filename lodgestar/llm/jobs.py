@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgestar.llm import (line_dedup, mixing, near_dedup, packing, quality_rules, secret_scan,
+from lodgestar.llm import (line_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules, secret_scan,
                            vector_search)
 from lodgestar.llm.tables import read_table, staged
 
@@ -71,3 +71,12 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth embedding, by whole-number inner product."""
     vectors = staged(vector_search.whole_vectors(read_table(spark, root, "embeddings")), "whole-vectors")
     return vector_search.nearest_vectors(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's chance of being of good quality; a quarter of the labels is never learned from."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = quality_classifier.score_documents(docs, read_table(spark, root, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -172,7 +172,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024) -> DataF
 
 
 def pack_sequences(docs: DataFrame, tokenizer: str, capacity: int = 1024,
-                   shard_documents: int = 10_000) -> DataFrame:
+                   shard_documents: int = 5_000) -> DataFrame:
     """Every token piece with its place: token_pieces' columns, sequence_id and offset.
 
     Pieces of a sequence follow each other without gaps from offset 0. Shards hold
