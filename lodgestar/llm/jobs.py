@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgestar.llm import (line_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules, secret_scan,
-                           vector_search)
+from lodgestar.llm import (language_model, line_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules,
+                           secret_scan, vector_search)
 from lodgestar.llm.tables import read_table, staged
 
 
@@ -80,3 +80,12 @@ def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = quality_classifier.score_documents(docs, read_table(spark, root, "labels").where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log10 probability; a seventh of the documents is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = read_table(spark, root, "documents").select("doc_id", "text", F.coalesce(~held_out, F.lit(True)).alias("learned"))
+    scored = language_model.score_texts(docs, default_tokenizer())
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

@@ -37,6 +37,7 @@ class WordEncoder:
         described = json.loads(content)
         self.whole = Tokenizer.from_str(content)
         self.special = [t["content"] for t in described.get("added_tokens", [])]
+        self.end = self.whole.get_vocab_size() - 1
         symbols = _byte_of_symbol()
         ranks = {bytes(symbols[c] for c in piece): i for piece, i in described["model"]["vocab"].items()
                  if piece not in self.special}
