@@ -27,7 +27,7 @@ SHAPES = {
 START = VOCABULARY
 HIGHEST = np.float32(60)
 # Texts are scored in runs of so many tokens.
-RUN = 1 << 15
+RUN = 1 << 16
 FUTURE = np.where(np.tri(WINDOW, dtype=bool), 0, -1e9).astype(np.float32)
 
 
@@ -72,8 +72,9 @@ def _read(w: dict, before: np.ndarray) -> dict:
     x = np.take(w["tokens"], before, axis=0)
     x += w["places"]
     flat = x.reshape(-1, WIDTH)
-    q, k, v = ((flat @ w[name]).reshape(x.shape) for name in ("query", "key", "value"))
-    q *= np.float32(WIDTH ** -0.5)
+    joint = np.hstack([w["query"] * np.float32(WIDTH ** -0.5), w["key"], w["value"]])
+    made = (flat @ joint).reshape(*before.shape, 3 * WIDTH)
+    q, k, v = made[..., :WIDTH], made[..., WIDTH:2 * WIDTH], made[..., 2 * WIDTH:]
     logits = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
     logits += FUTURE
     seen = _softmax(logits)
@@ -95,9 +96,20 @@ def _by_class(targets: np.ndarray) -> list[tuple[int, np.ndarray]]:
 
 def log_chances(w: dict, out: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log probabilities of the targets, given the states in front of them."""
-    found = _log_pick(out @ w["classes"] + w["class_bias"], targets // MEMBERS)
-    for c, rows in _by_class(targets):
-        found[rows] += _log_pick(out[rows] @ w["members"][c] + w["member_bias"][c], targets[rows] % MEMBERS)
+    order = np.argsort((targets // MEMBERS).astype(np.int8), kind="stable")
+    out, wanted = np.take(out, order, axis=0), targets[order]
+    classes, members = np.divmod(wanted, MEMBERS)
+    logits = out @ w["classes"]
+    logits += w["class_bias"]
+    logs = _log_pick(logits, classes)
+    bounds = np.searchsorted(classes, np.arange(CLASSES + 1))
+    for c, (first, last) in enumerate(zip(bounds, bounds[1:])):
+        if last > first:
+            logits = out[first:last] @ w["members"][c]
+            logits += w["member_bias"][c]
+            logs[first:last] += _log_pick(logits, members[first:last])
+    found = np.empty_like(logs)
+    found[order] = logs
     return found
 
 

@@ -10,6 +10,7 @@ training corpus give a simpler score to compare with.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,24 +29,23 @@ ROUNDS = ((0.01, 0.008), (0.008, 0.005), (0.005, 0.003), (0.003, 0.0005))
 SHARD_TEXTS = 400
 # Words at least this frequent, of which there can be no more than this many, are
 # looked up in memory.
-COMMON = 1 << 18
+COMMON = 1 << 20
 HELD_WORDS = 1 << 21
 HELD_TOKENS = 1 << 17
 # No word is empty, so this stands for the end of a text.
 END_WORD = xxhash.xxh64_intdigest(b"")
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """64-bit hashes of a text's words, A-Z lower-cased, and of its end."""
-    hashes = [*map(xxhash.xxh64_intdigest, text.lower().split()), END_WORD]
-    return np.array(hashes, dtype=np.uint64).view(np.int64)
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes of a text's words and of its end."""
+    hashes = chain(map(xxhash.xxh64_intdigest, words), (END_WORD,))
+    return np.fromiter(hashes, dtype=np.uint64, count=len(words) + 1).view(np.int64)
 
 
-def subwords(text: bytes, tokenizer: str) -> np.ndarray:
-    """Vocabulary ids of a text's lower-cased words, each with a space in front, and of its end."""
+def subwords(words: list[bytes], tokenizer: str) -> np.ndarray:
+    """Vocabulary ids of a text's words, each with a space in front, and of its end."""
     encoder = word_encoder(tokenizer)
-    words = b" ".join(text.lower().split())
-    ids = encoder.encode(" " + words.decode()) if words else b""
+    ids = encoder.encode(" " + b" ".join(words).decode()) if words else b""
     return np.append(np.frombuffer(ids, "<u4").astype(np.int64), encoder.end)
 
 
@@ -60,7 +60,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text in utf8_texts(batch.column(0)):
-                held.append(word_hashes(text))
+                held.append(word_hashes(text.lower().split()))
                 size += len(held[-1])
                 if size > HELD_WORDS:
                     yield flush()
@@ -121,7 +121,7 @@ def train_model(docs: DataFrame, tokenizer: str, least_texts: int = 400, one_in:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [subwords(text, tokenizer).astype("<u4").tobytes() for text in utf8_texts(batch.column(1))]
+            ids = [subwords(text.lower().split(), tokenizer).astype("<u4").tobytes() for text in utf8_texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["shard", "ids"])
 
     texts = staged(sample.select(F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard"), "text")
@@ -189,9 +189,10 @@ def score_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
             first, rows, texts, size = 0, [], [], 0
             everything = utf8_texts(batch.column(2))
             for i, text in enumerate(everything):
-                hashes = word_hashes(text)
+                split = text.lower().split()
+                hashes = word_hashes(split)
                 rows.append((len(hashes), *known(hashes)))
-                texts.append(subwords(text, tokenizer))
+                texts.append(subwords(split, tokenizer))
                 size += len(texts[-1])
                 if size > HELD_TOKENS or i == len(everything) - 1:
                     n, held, sums, rare = zip(*rows)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 # How the vocabulary's own pre-tokenizer splits a text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 
 
 def _byte_of_symbol() -> dict[str, int]:
