@@ -26,7 +26,8 @@ def month_number(month_text) -> Column:
 def month_name(number) -> Column:
     """Full English month name of a month number, null outside 1..12."""
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])
-    return F.try_element_at(names, col_of(number).cast("int"))
+    number = col_of(number).cast("int")
+    return F.when(number.between(1, 12), F.try_element_at(names, number))
 
 
 def days_in_month(year, month) -> Column:

@@ -28,8 +28,3 @@ def total_guests(adults="adults", children="children", babies="babies") -> Colum
 def revenue(adr="adr", nights="total_stay_nights") -> Column:
     """Room revenue of a booking: daily rate times nights (null if either is)."""
     return col_of(adr) * col_of(nights)
-
-
-def cancellation_rate(cancellations, flagged) -> Column:
-    """Cancellations over bookings with a known flag; null when none is known."""
-    return F.when(col_of(flagged) > 0, col_of(cancellations) / col_of(flagged))

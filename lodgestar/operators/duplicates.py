@@ -1,4 +1,4 @@
-"""Finding and removing repeated rows without shuffling every row.
+"""Finding repeated rows without shuffling every row.
 
 Repeats are rare (a re-delivered file, a double append), yet a plain
 ``groupBy(all columns)`` or ``dropDuplicates`` shuffles every row at full
@@ -34,16 +34,3 @@ def repeat_candidates(df: DataFrame, cols: list) -> DataFrame:
     """The rows whose signature repeats: every repeated row, plus rare collisions."""
     hot = repeated_signatures(df, cols)
     return (df.withColumn(_SIG, signature(cols)).join(hot, _SIG, "left_semi").drop(_SIG))
-
-
-def distinct_by(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per distinct value of ``cols`` (the first copy kept arbitrarily).
-
-    Rows with a unique signature pass through untouched in their partitions;
-    only the candidates are deduplicated with a shuffle.
-    """
-    hot = repeated_signatures(df, cols)
-    tagged = df.withColumn(_SIG, signature(cols))
-    single = tagged.join(hot, _SIG, "left_anti").drop(_SIG)
-    repeated = tagged.join(hot, _SIG, "left_semi").drop(_SIG).dropDuplicates(cols)
-    return single.unionByName(repeated)

@@ -32,8 +32,7 @@ class StateStore:
         return self.spark.read.parquet(path)
 
 
-def bipartite_components(links: DataFrame, left: str, right: str,
-                         max_iterations: int = 100) -> DataFrame:
+def bipartite_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Connected components of a bipartite graph given as (left, right) links.
 
     Returns (left, component) for every left vertex with a link, component
@@ -47,7 +46,7 @@ def bipartite_components(links: DataFrame, left: str, right: str,
     pairs = store.put(links.select(left, right).where(
         F.col(left).isNotNull() & F.col(right).isNotNull()).distinct())
     labels = store.put(pairs.groupBy(left).agg(F.min(left).alias("component")))
-    for _ in range(max_iterations):
+    while True:
         right_labels = (pairs.join(labels, left).groupBy(right)
                         .agg(F.min("component").alias("component")))
         new = store.put(pairs.join(right_labels, right).groupBy(left)
@@ -56,8 +55,7 @@ def bipartite_components(links: DataFrame, left: str, right: str,
                    .where(F.col("component") < F.col("old")).limit(1).count())
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def star_pagerank(members: DataFrame, member_id: str, links: list[tuple[str, str]],
@@ -148,6 +146,8 @@ def star_pagerank(members: DataFrame, member_id: str, links: list[tuple[str, str
                             .alias("delta")).collect()[0]["delta"] or 0.0
             if delta < tolerance:
                 break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iterations} updates")
 
     member_ranks = member_rank(x).select(F.lit(member_label).alias("label"),
                                          F.col(member_id).cast("long").alias("id"),

@@ -1,10 +1,10 @@
 """Nightly incremental load: only extract files never loaded before.
 
 Each run records the files it loaded, with per-file line, fact and reject
-counts, in ``_loaded_files``; that record is written last, together with the
-batch commit. A rerun over the same extract finds every file recorded and
-loads nothing; a run that stopped part way left no record, so the rerun takes
-the same batch id, rewrites that batch's partitions and commits it once.
+counts, in ``_loaded_files``. That record is part of the batch and counts only
+once the batch is committed, which is the last step. A rerun over the same extract
+finds every file recorded and loads nothing; after a run that stopped anywhere
+before its commit, the rerun takes the same batch id and rewrites all its parts.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgestar.operators.duplicates import distinct_by
 from lodgestar.plans import growing
 from lodgestar.plans.facts import reject_reason
 from lodgestar.sources.extract import LINE_KEY
@@ -24,41 +23,34 @@ RESULT_SCHEMA = ("extract_file string, lines_read bigint, facts_loaded bigint, "
 
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame | None:
-    path = f"{root.rstrip('/')}/{LOADED_FILES}"
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    """The report of every file in a committed batch, or None before the first load."""
+    return growing.read_committed(spark, root, LOADED_FILES)
 
 
 def incremental_extract_load(spark: SparkSession, extract: DataFrame, root: str) -> DataFrame:
     """Load the files of ``extract`` not recorded yet; return this run's file report."""
     done = loaded_files(spark, root)
     new = extract
-    batch_id = 1
     if done is not None:
         new = extract.join(done.select("extract_file").distinct(), "extract_file", "left_anti")
-        batch_id = int(done.agg(F.max(growing.BATCH)).collect()[0][0] or 0) + 1
-    if new.limit(1).count() == 0:
+    last = growing.committed_batches(spark, root).agg(F.max(growing.BATCH)).first()[0]
+    batch_id = (last or 0) + 1
+    if new.isEmpty():
         return spark.createDataFrame([], RESULT_SCHEMA)
     # A re-delivered file repeats its lines exactly: read each line once. The
     # distinct lines feed a dozen branches of the load, so they are written
     # once (in this batch's partition of a staging table) and read back.
+    tagged = F.lit(batch_id).cast("long")
     staged = f"{root.rstrip('/')}/{STAGED}"
-    (distinct_by(new, LINE_KEY).withColumn(growing.BATCH, F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(growing.BATCH).parquet(staged))
+    growing.write_partition(new.dropDuplicates(LINE_KEY).withColumn(growing.BATCH, tagged), staged)
     lines = (spark.read.parquet(staged).where(F.col(growing.BATCH) == batch_id)
              .drop(growing.BATCH))
     growing.append_batch(spark, lines, root, batch_id)
-    report = (lines.groupBy("extract_file").agg(
+    report = lines.groupBy("extract_file").agg(
         F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(reject_reason().isNull()).alias("facts_loaded"))
-        .withColumn("rows_rejected", F.col("lines_read") - F.col("facts_loaded"))
-        .withColumn(growing.BATCH, F.lit(batch_id).cast("long")))
-    report.write.mode("append").parquet(f"{root.rstrip('/')}/{LOADED_FILES}")
+        F.count_if(reject_reason().isNull()).alias("facts_loaded")).withColumn(
+        "rows_rejected", F.col("lines_read") - F.col("facts_loaded"))
+    growing.write_partition(report.withColumn(growing.BATCH, tagged), f"{root.rstrip('/')}/{LOADED_FILES}")
     growing.commit(spark, root, batch_id)
-    return (spark.read.parquet(f"{root.rstrip('/')}/{LOADED_FILES}")
-            .where(F.col(growing.BATCH) == batch_id)
-            .select("extract_file", F.col("lines_read").cast("long"),
-                    F.col("facts_loaded").cast("long"), F.col("rows_rejected").cast("long")))
+    return (loaded_files(spark, root).where(F.col(growing.BATCH) == batch_id)
+            .select("extract_file", "lines_read", "facts_loaded", "rows_rejected"))

@@ -22,7 +22,8 @@ from lodgestar.plans.checks import orphan_foreign_keys
 from lodgestar.plans.dimensions import SPECS, build_dimension
 from lodgestar.plans.facts import fact_booking, loadable, reject_bookings
 from lodgestar.sources.warehouse import (DIMENSIONS, FACT, Star, TABLE_SCHEMAS, conform_table,
-                                         write_table)
+                                         write_table,
+                                         read_existing)
 
 PUBLICATION_LOG = "_published"
 REJECTS = "rejects"
@@ -108,9 +109,8 @@ def publish(spark: SparkSession, warehouse_root: str, run_dir: str) -> None:
 
 def published_run(spark: SparkSession, warehouse_root: str) -> str | None:
     """The newest published run folder of a warehouse, or None."""
-    try:
-        log = spark.read.parquet(_path(warehouse_root, PUBLICATION_LOG))
-    except Exception:
+    log = read_existing(spark, _path(warehouse_root, PUBLICATION_LOG))
+    if log is None:
         return None
     last = log.orderBy(F.desc("published_at"), F.desc("run_dir")).limit(1).collect()
     return last[0]["run_dir"] if last else None

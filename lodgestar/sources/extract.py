@@ -8,6 +8,9 @@ inference pass runs over the data.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +80,16 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files under a path, grouped by their header lines."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"))
+    headers = (lines.where("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+               .groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header"))
+    return [[unquote(file) for file in row.files] for row in headers.collect()]
+
+
 def read_extract(spark: SparkSession, path: str, fmt: str = "parquet",
                  declared: bool = True, null_marker: str | None = None) -> DataFrame:
     """Read extract files (Parquet or headed CSV) by column name.
@@ -93,7 +106,8 @@ def read_extract(spark: SparkSession, path: str, fmt: str = "parquet",
         reader = spark.read.option("header", True)
         if null_marker is not None:
             reader = reader.option("nullValue", null_marker)
-        return conform(reader.csv(path))
+        parts = [conform(reader.csv(files)) for files in files_by_header(spark, path)]
+        return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], EXTRACT_SCHEMA)
     if declared:
         return conform(spark.read.schema(EXTRACT_SCHEMA).parquet(path))
     return conform(spark.read.parquet(path))

@@ -249,6 +249,32 @@ def test_incremental_load_resumes_after_a_stop(spark, tmp_path):
         _dense(growing.read_table(spark, root, table), key)
 
 
+@pytest.mark.parametrize("stopped_at", ["append_batch", "commit"])
+def test_incremental_load_stopped_before_its_commit_loads_once(spark, tmp_path, monkeypatch, stopped_at):
+    from lodgestar.plans import growing
+    extract, root = _extract(spark, "sf0.001"), str(tmp_path / "inc")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patched:
+        patched.setattr(growing, stopped_at, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.incremental_extract_load(spark, extract, root)
+    assert growing.read_table(spark, root, "fact_booking").count() == 0
+    report = incremental.incremental_extract_load(spark, extract, root).collect()
+    assert len(report) == extract.select("extract_file").distinct().count()
+    assert growing.read_table(spark, root, "fact_booking").count() == sum(r.facts_loaded for r in report)
+
+
+def test_unreadable_record_of_loads_stops_the_run(spark, tmp_path):
+    from lodgestar.plans import growing
+    folder = tmp_path / "inc" / growing.COMMITTED
+    folder.mkdir(parents=True)
+    (folder / "part-0.parquet").write_text("not a Parquet file, made up for the test")
+    with pytest.raises(Exception, match="part-0.parquet"):
+        incremental.incremental_extract_load(spark, _extract(spark, "sf0.001"), str(tmp_path / "inc"))
+
+
 def test_capped_append(spark, tmp_path):
     root = data_dir("sf0.001")
     fact_path = str(tmp_path / "fact")

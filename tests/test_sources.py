@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from lodgestar.functions.dates import month_name
 from lodgestar.sources.extract import EXTRACT_NAMES, read_extract, stage_extract
 from tests.conftest import data_dir
 
@@ -34,3 +35,17 @@ def test_unreadable_numbers_become_null(spark, tmp_path):
     staged = {r.source_line: r for r in stage_extract(
         read_extract(spark, str(path), fmt="csv")).collect()}
     assert (staged[2].children, staged[3].children) == (2, 0)
+
+
+def test_every_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    # Made-up files of one folder that name the same columns in different orders.
+    (tmp_path / "a b.csv").write_text("extract_file,source_line,lead_time,adults\na,2,100,2\na,3,101,1\n")
+    (tmp_path / "c.csv").write_text("adults,lead_time,source_line,extract_file\n2,100,2,c\n")
+    found = {(r.extract_file, r.source_line, r.lead_time, r.adults)
+             for r in read_extract(spark, str(tmp_path), fmt="csv").collect()}
+    assert found == {("a", 2, 100, 2), ("a", 3, 101, 1), ("c", 2, 100, 2)}
+
+
+def test_month_names_end_at_twelve(spark):
+    named = spark.range(-2, 15).select("id", month_name("id").alias("name")).collect()
+    assert [r.id for r in named if r.name] == list(range(1, 13))
