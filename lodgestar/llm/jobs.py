@@ -59,8 +59,8 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds secrets, with counts per kind and a digest of the basic kinds."""
     found = secret_scan.find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("secrets", lambda s, kind=rule.kind: s["kind"] == kind)).cast("bigint")
-              .alias(f"n_{rule.kind}") for rule in secret_scan.RULES[:secret_scan.BASE_RULES]]
+    counts = [F.size(F.expr(f"filter(secrets, s -> s.kind = '{rule.kind}')")).cast("bigint").alias(f"n_{rule.kind}")
+              for rule in secret_scan.RULES[:secret_scan.BASE_RULES]]
     base = F.filter("secrets", lambda s: s["place"] < secret_scan.BASE_RULES)
     return found.select("doc.doc_id", *counts,
                         F.sha2(secret_scan.joined_spans(base), 256).alias("base_sha256"),

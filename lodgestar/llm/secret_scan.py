@@ -90,7 +90,9 @@ def candidates(docs: DataFrame, queries: dict[str, list[set[str]]]) -> DataFrame
     """Documents whose postings satisfy a rule's query: row_key, kinds."""
     needs = [(kind, form, trigram, len(trigrams)) for kind, forms in queries.items()
              for form, trigrams in enumerate(forms) for trigram in sorted(trigrams)]
-    wanted = docs.sparkSession.createDataFrame(needs, "kind string, form int, trigram string, needed int")
+    names = ("kind", "form", "trigram", "needed")
+    rows = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, need)]) for need in needs])
+    wanted = docs.sparkSession.range(1).select(F.inline(rows))
     postings = trigram_postings(docs, sorted({need[2] for need in needs}))
     return (postings.join(F.broadcast(wanted), "trigram")
             .groupBy("row_key", "kind", "form").agg(F.count_distinct("trigram").alias("held"),

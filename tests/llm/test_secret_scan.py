@@ -1,7 +1,9 @@
+import hashlib
 import re
 
 from pyspark.sql import functions as F
 
+from lodgestar.llm.jobs import secret_spans
 from lodgestar.llm.secret_scan import RULES, find_secrets, trigram_query
 
 # All credentials below are made up for the tests.
@@ -41,3 +43,12 @@ def test_spans_equal_a_full_scan(documents, odd_texts):
 
 def test_empty_table(documents):
     assert find_secrets(documents([])).collect() == []
+
+
+def test_digest_covers_the_basic_kinds(spark, documents, tmp_path):
+    documents([(1, TEXTS[2]), (2, None), (3, TEXTS[7])]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in secret_spans(spark, str(tmp_path)).collect()}
+    assert (found[1].n_assign, found[1].n_access, found[1].n_hex, found[1].spans) == (0, 1, 0, "access:1:21")
+    assert found[1].base_sha256 == hashlib.sha256(b"access:1:21").hexdigest()
+    assert found[2].base_sha256 == found[3].base_sha256 == hashlib.sha256(b"").hexdigest()
+    assert found[3].spans == "github:0:40"
