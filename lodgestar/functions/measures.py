@@ -28,3 +28,8 @@ def total_guests(adults="adults", children="children", babies="babies") -> Colum
 def revenue(adr="adr", nights="total_stay_nights") -> Column:
     """Room revenue of a booking: daily rate times nights (null if either is)."""
     return col_of(adr) * col_of(nights)
+
+
+def exact(amount: Column) -> Column:
+    """An amount of money as a decimal, whose sums do not depend on row order."""
+    return amount.try_cast("decimal(24,6)")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgestar.plans import (analytics, checks, dimensions, estimates, facts, graph, profile,
-                             forecast, incremental, refresh, reports, risk)
+                             forecast, incremental, occupancy, refresh, reports, risk)
 from lodgestar.session import new_work_dir
 from lodgestar.sources import extract as extract_source
 from lodgestar.sources.extract import read_extract
@@ -177,3 +177,10 @@ def cancellation_by_lead_time_band(spark, root):
     return analytics.cancellation_by_lead_time_band(_star(spark, root))
 def guest_country_segment_mix(spark, root):
     return analytics.guest_country_segment_mix(_star(spark, root))
+
+
+# How hotels fill.
+def nightly_occupancy(spark, root): return occupancy.nightly_occupancy(_star(spark, root))
+def booking_pace(spark, root): return occupancy.booking_pace(_star(spark, root))
+def missing_extract_nights(spark, root):
+    return occupancy.missing_extract_nights(extract_at(spark, root))

@@ -58,102 +58,104 @@ def bipartite_components(links: DataFrame, left: str, right: str) -> DataFrame:
             return labels
 
 
-def star_pagerank(members: DataFrame, member_id: str, links: list[tuple[str, str]],
-                  hubs: list[tuple[str, DataFrame, str]], damping: float = 0.85,
-                  tolerance: float = 1e-12, max_iterations: int = 300, check_every: int = 4,
-                  member_label: str = "Booking") -> DataFrame:
+def existing_links(members: DataFrame, links: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Members whose link columns are null where they name no row of their hub frame.
+
+    ``links`` lists (column, hub frame holding that column as its key). All columns
+    are checked in one pass over the members.
+    """
+    out = members
+    for column, hub in links:
+        known = hub.select(column).distinct().withColumn("__known", F.lit(True))
+        out = (out.join(known, column, "left")
+               .withColumn(column, F.when(F.col("__known"), F.col(column))).drop("__known"))
+    return out
+
+
+def star_pagerank(members: DataFrame, member_id: str, hubs: list[tuple[str, DataFrame, str]],
+                  damping: float = 0.85, tolerance: float = 1e-12, max_updates: int = 1000,
+                  updates_per_snapshot: int = 5, member_label: str = "Booking") -> DataFrame:
     """PageRank of an undirected star-shaped bipartite graph.
 
-    ``members`` (bookings) hold up to one link per column in ``links``, a list
-    of (column, hub label); ``hubs`` lists (label, frame, id column) of the
-    hub vertices (dimension rows). A link counts only when its hub exists.
-    Returns (label, id, rank) for every member and hub; ranks sum to 1.
+    ``members`` (bookings) hold up to one link per hub table; ``hubs`` lists
+    (label, frame of hub vertices, id column, which the members have too). A link
+    counts only when its hub exists. Returns (label, id, rank) for every member and
+    hub; ranks sum to 1.
 
     Vertices without edges all share the teleport value c, which the fixed
     point gives in closed form: c = (1 - d) / (N - d k) for k such vertices.
-    The iteration then runs on x(hub) = rank / degree only: a member's rank is
-    c + d * sum of x over its hubs, and each hub collects rank / degree from
-    its members. Members never move between iterations (no shuffle of the
-    member table); only the hub state is rewritten and checkpointed.
+    Two steps of the walk lead from hub to member to hub, so the members are read
+    once, to weigh every pair of hubs that share members; the updates then run on
+    those weights alone, several of them per written snapshot.
     """
     spark = members.sparkSession
     store = StateStore(spark, "pagerank")
     d = float(damping)
-    valid = members.select(member_id, *[c for c, _ in links])
-    for column, label in links:
-        hub = next(h for h in hubs if h[0] == label)
-        ok = hub[1].select(F.col(hub[2]).alias(column), F.lit(True).alias(f"__ok_{column}"))
-        valid = (valid.join(ok, column, "left")
-                 .withColumn(column, F.when(F.col(f"__ok_{column}"), F.col(column)))
-                 .drop(f"__ok_{column}"))
-    degree = reduce(lambda a, b: a + b,
-                    [F.col(c).isNotNull().cast("int") for c, _ in links])
-    base = store.put(valid.withColumn("__deg", degree))
-
-    def exploded(value: str) -> DataFrame:
-        return (base.select(F.explode(F.array(*[
-            F.struct(F.lit(label).alias("label"), F.col(c).alias("id"))
-            for c, label in links])).alias("h"), F.col(value).alias("v"))
-            .select("h.label", "h.id", "v").where(F.col("id").isNotNull()))
-
-    hub_ids = reduce(lambda a, b: a.unionByName(b),
-                     [frame.select(F.lit(label).alias("label"), F.col(col).alias("id"))
-                      for label, frame, col in hubs])
-    hub_deg = exploded("__deg").groupBy("label", "id").agg(F.count(F.lit(1)).alias("deg"))
-    hub_state = store.put(hub_ids.join(hub_deg, ["label", "id"], "left").fillna(0, ["deg"]))
-
-    counts = base.agg(F.count(F.lit(1)).alias("n"),
-                      F.count_if(F.col("__deg") == 0).alias("k")).collect()[0]
-    hub_counts = hub_state.agg(F.count(F.lit(1)).alias("n"),
-                               F.count_if(F.col("deg") == 0).alias("k")).collect()[0]
-    n = counts["n"] + hub_counts["n"]
-    k = counts["k"] + hub_counts["k"]
+    columns = [column for _, _, column in hubs]
+    linked = existing_links(members.select(member_id, *columns), [(column, frame) for _, frame, column in hubs])
+    degree = reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in columns])
+    base = store.put(linked.withColumn("degree", degree))
+
+    # Hubs are known by their table's place in the list and their id.
+    def link(place: int, kind: str, id_name: str) -> list:
+        return [F.lit(place).alias(kind), F.col(columns[place]).alias(id_name)]
+
+    shared = [F.struct(*link(i, "kind", "id"), *link(j, "from_kind", "from_id"))
+              for i in range(len(hubs)) for j in range(i, len(hubs))]
+    half = store.put(base.select(F.inline(F.array(*shared)), (1 / F.col("degree")).alias("w"))
+                     .where("id is not null and from_id is not null")
+                     .groupBy("kind", "id", "from_kind", "from_id")
+                     .agg(F.sum("w").alias("weight"), F.count(F.lit(1)).alias("members")))
+    own = half.where("kind = from_kind").select("kind", "id", F.col("members").alias("degree"),
+                                                F.col("weight").alias("spread"))
+    vertices = reduce(DataFrame.unionAll, [frame.select(F.lit(place).alias("kind"), F.col(column).alias("id"))
+                                           for place, (_, frame, column) in enumerate(hubs)])
+    hub_state = store.put(vertices.join(own, ["kind", "id"], "left").fillna(0, ["degree"]))
+
+    sizes = [df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("degree") == 0).alias("k")).first()
+             for df in (base, hub_state)]
+    n, k = sum(size["n"] for size in sizes), sum(size["k"] for size in sizes)
     if n == 0:
         return spark.createDataFrame([], "label string, id bigint, rank double")
     c = (1.0 - d) / (n - d * k)
 
-    def member_rank(x: DataFrame) -> DataFrame:
-        out = base
-        terms = []
-        for i, (column, label) in enumerate(links):
-            part = x.where(F.col("label") == label).select(
-                F.col("id").alias(column), F.col("x").alias(f"__x{i}"))
-            out = out.join(part, column, "left")
-            terms.append(F.coalesce(F.col(f"__x{i}"), F.lit(0.0)))
-        return out.withColumn("__rank", F.lit(c) + F.lit(d) * reduce(lambda a, b: a + b, terms))
-
-    x = store.put(hub_state.where(F.col("deg") > 0)
-                  .select("label", "id", "deg", (F.lit(1.0 / n) / F.col("deg")).alias("x")))
-    for iteration in range(max_iterations):
-        ranked = member_rank(x).withColumn(
-            "__share", F.when(F.col("__deg") > 0, F.col("__rank") / F.col("__deg")))
-        shares = (ranked.select(F.explode(F.array(*[
-            F.struct(F.lit(label).alias("label"), F.col(col).alias("id"))
-            for col, label in links])).alias("h"), "__share")
-            .where(F.col("h.id").isNotNull())
-            .groupBy(F.col("h.label").alias("label"), F.col("h.id").alias("id"))
-            .agg(F.sum("__share").alias("s")))
-        # One update per written snapshot: the next update reads the state
-        # once per link column, so an unwritten state would be recomputed.
-        new = store.put(x.select("label", "id", "deg", F.col("x").alias("old"))
-                        .join(shares, ["label", "id"], "left")
-                        .select("label", "id", "deg", "old",
-                                ((F.lit(c) + F.lit(d) * F.coalesce(F.col("s"), F.lit(0.0)))
-                                 / F.col("deg")).alias("x")))
-        x = new.drop("old")
-        if iteration % check_every == check_every - 1:
-            delta = new.agg(F.sum(F.abs(F.col("x") - F.col("old")) * F.col("deg"))
-                            .alias("delta")).collect()[0]["delta"] or 0.0
-            if delta < tolerance:
-                break
+    # x is a hub's rank by link. Its constant part stands in the hub's row for itself.
+    mirrored = half.where("kind <> from_kind").select(
+        F.col("from_kind").alias("kind"), F.col("from_id").alias("id"), F.col("kind").alias("from_kind"),
+        F.col("id").alias("from_id"), "weight", "members")
+    weights = store.put(half.unionByName(mirrored).join(own, ["kind", "id"]).select(
+        "kind", "id", "from_kind", "from_id", (F.lit(d * d) * F.col("weight") / F.col("degree")).alias("weight"),
+        F.when(F.col("kind") == F.col("from_kind"), F.lit(c) * (1 + F.lit(d) * F.col("spread")) / F.col("degree"))
+        .otherwise(0.0).alias("constant")))
+
+    def updated(x: DataFrame) -> DataFrame:
+        sources = x.select(F.col("kind").alias("from_kind"), F.col("id").alias("from_id"), "x")
+        return (weights.join(sources, ["from_kind", "from_id"]).groupBy("kind", "id")
+                .agg(F.sum(F.col("weight") * F.col("x") + F.col("constant")).alias("x")))
+
+    x = store.put(own.select("kind", "id", (F.lit(1.0 / n) / F.col("degree")).alias("x")))
+    for _ in range(0, max_updates, updates_per_snapshot):
+        new = x
+        for _ in range(updates_per_snapshot):
+            new = updated(new)
+        new = store.put(new)
+        moved = (new.join(x.withColumnRenamed("x", "old"), ["kind", "id"]).join(own, ["kind", "id"])
+                 .agg(F.sum(F.abs(F.col("x") - F.col("old")) * F.col("degree"))).first()[0] or 0.0)
+        x = new
+        if moved < tolerance:
+            break
     else:
-        raise RuntimeError(f"PageRank did not converge in {max_iterations} updates")
-
-    member_ranks = member_rank(x).select(F.lit(member_label).alias("label"),
-                                         F.col(member_id).cast("long").alias("id"),
-                                         F.col("__rank").alias("rank"))
-    hub_ranks = (hub_state.join(x.select("label", "id", "x"), ["label", "id"], "left")
-                 .select("label", F.col("id").cast("long").alias("id"),
-                         F.when(F.col("deg") > 0, F.col("x") * F.col("deg"))
-                         .otherwise(F.lit(c)).alias("rank")))
-    return member_ranks.unionByName(hub_ranks)
+        raise RuntimeError(f"PageRank did not converge in {max_updates} updates")
+
+    member_ranks, terms = base, []
+    for place, column in enumerate(columns):
+        part = x.where(F.col("kind") == place).select(F.col("id").alias(column), F.col("x").alias(f"__x{place}"))
+        member_ranks = member_ranks.join(part, column, "left")
+        terms.append(F.coalesce(F.col(f"__x{place}"), F.lit(0.0)))
+    label = F.element_at(F.array(*[F.lit(name) for name, _, _ in hubs]), F.col("kind") + 1)
+    return member_ranks.select(
+        F.lit(member_label).alias("label"), F.col(member_id).cast("long").alias("id"),
+        (F.lit(c) + F.lit(d) * reduce(lambda a, b: a + b, terms)).alias("rank")).unionByName(
+        hub_state.join(x, ["kind", "id"], "left").select(
+            label.alias("label"), F.col("id").cast("long").alias("id"),
+            F.coalesce(F.col("x") * F.col("degree"), F.lit(c)).alias("rank")))

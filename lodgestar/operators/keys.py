@@ -7,23 +7,19 @@ counts of earlier partitions. The offsets come from a one-row-per-partition
 aggregate, so the only extra data movement is a table as long as the number of
 partitions.
 
-The row counts and the numbering are two evaluations of the same frame, so
-both must see identical partitions. Two ways guarantee it:
-
-* With ``order_cols`` the rows are shuffled into a fixed number of partitions
-  by a hash *expression* of those columns and sorted on them (ties are then
-  identical rows). A user-sized shuffle on an expression is neither dropped
-  as redundant when the input is already partitioned by the same columns nor
-  resized by adaptive execution, so every evaluation, and every rerun, cuts
-  the rows the same way.
-* Without ``order_cols`` the caller must pass a frame read straight from
-  files (filters and projections allowed, no shuffle): file splits and the
-  row order inside them are fixed by the files themselves.
+The row counts and the numbering are two evaluations of the same frame, so both
+must see identical partitions. The rows are therefore shuffled into a fixed
+number of partitions by a hash *expression* of the order columns and sorted on
+them (ties are then identical rows). Such a shuffle is neither dropped as
+redundant when the input is already partitioned by the same columns nor resized
+by adaptive execution, so every evaluation, and every rerun, cuts the rows the
+same way however the input was split. Large inputs are written once with their
+partitions and positions, which saves the second evaluation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgestar.session import shuffle_partitions
@@ -32,27 +28,27 @@ _PID = "__key_partition"
 _POS = "__key_position"
 
 
-def dense_keys(df: DataFrame, key: str, order_cols: list[str] | None = None,
-               start: Column | int = 0, num_partitions: int | None = None) -> DataFrame:
+def dense_keys(df: DataFrame, key: str, order_cols: list[str], start: int = 0,
+               stage_at: str | None = None) -> DataFrame:
     """Add ``key`` numbering the rows start+1 .. start+n, each once.
 
-    With ``order_cols`` the rows are first hash-partitioned and sorted on them,
-    so the numbering is independent of how the input was split. ``start`` may
-    be a literal or a column (for example a broadcast maximum of existing keys).
+    With ``stage_at``, a path that does not exist yet, the rows are written there
+    and both the row counts and the result are read from that copy.
     """
-    if order_cols:
-        n = num_partitions or shuffle_partitions(df.sparkSession)
-        df = (df.repartition(n, F.xxhash64(*order_cols))
+    spark = df.sparkSession
+    placed = (df.repartition(shuffle_partitions(spark), F.xxhash64(*order_cols))
               .sortWithinPartitions(*order_cols))
-    tagged = (df.withColumn(_PID, F.spark_partition_id())
+    tagged = (placed.withColumn(_PID, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()
                           - F.shiftleft(F.col(_PID).cast("long"), 33)))
+    if stage_at:
+        tagged.write.parquet(stage_at)
+        tagged = spark.read.schema(tagged.schema).parquet(stage_at)
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         _PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    start_col = F.lit(start) if isinstance(start, int) else start
     keyed = tagged.join(F.broadcast(offsets), _PID)
     return keyed.withColumn(
-        key, (start_col + F.col("__offset") + F.col(_POS) + F.lit(1)).cast("long")
+        key, (F.lit(start) + F.col("__offset") + F.col(_POS) + F.lit(1)).cast("long")
     ).drop(_PID, _POS, "__offset")

@@ -16,7 +16,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgestar.functions.measures import revenue
+from lodgestar.functions.measures import exact, revenue
 from lodgestar.functions.text import group_key, shown
 
 # Partial state per measure: (expression over fact rows, merge function).
@@ -25,7 +25,7 @@ PARTIALS: dict[str, tuple[Callable[[], Column], Callable[[str], Column]]] = {
     "bookings": (lambda: F.count(F.lit(1)), F.sum),
     "cancel_sum": (lambda: F.sum("is_canceled"), F.sum),
     "cancel_known": (lambda: F.count("is_canceled"), F.sum),
-    "revenue": (lambda: F.sum(revenue()), F.sum),
+    "revenue": (lambda: F.sum(exact(revenue())), F.sum),
     "adr_sum": (lambda: F.sum("adr"), F.sum),
     "adr_known": (lambda: F.count("adr"), F.sum),
     "lead_sum": (lambda: F.sum("lead_time"), F.sum),

@@ -20,7 +20,7 @@ from lodgestar.sources.warehouse import Star
 def revenue_by_hotel(star: Star) -> DataFrame:
     out = fact_rollup(star.fact, [(star.hotel, "hotel_id")], [], ["revenue"],
                       text_by=["hotel_type"])
-    return (out.select("hotel_type", F.col("revenue").alias("total_revenue"))
+    return (out.select("hotel_type", F.col("revenue").cast("double").alias("total_revenue"))
             .orderBy(F.desc_nulls_last("total_revenue")))
 
 
@@ -102,7 +102,7 @@ def guest_hotel_segments(star: Star) -> DataFrame:
 def revenue_by_segment(star: Star) -> DataFrame:
     out = fact_rollup(star.fact, [(star.market_segment, "market_segment_id")], [],
                       ["revenue"], text_by=["market_segment"])
-    return (out.select("market_segment", F.col("revenue").alias("total_revenue"))
+    return (out.select("market_segment", F.col("revenue").cast("double").alias("total_revenue"))
             .orderBy(F.desc_nulls_last("total_revenue")))
 
 
@@ -111,7 +111,7 @@ def revenue_by_country(star: Star) -> DataFrame:
     out = fact_rollup(star.fact, [(star.guest, "guest_id")], [], ["bookings", "revenue"],
                       text_by=["country"])
     return (out.select("country", F.col("bookings").cast("long").alias("total_bookings"),
-                       F.col("revenue").alias("total_revenue"))
+                       F.col("revenue").cast("double").alias("total_revenue"))
             .orderBy(F.desc_nulls_last("total_revenue")))
 
 
@@ -197,7 +197,7 @@ def lead_time_by_segment(star: Star) -> DataFrame:
 def yearly_revenue_by_hotel(star: Star) -> DataFrame:
     out = fact_rollup(star.fact, [(star.hotel, "hotel_id"), (star.date, "date_id")],
                       ["year"], ["revenue"], text_by=["hotel_type"])
-    return (out.select("year", "hotel_type", F.col("revenue").alias("total_revenue"))
+    return (out.select("year", "hotel_type", F.col("revenue").cast("double").alias("total_revenue"))
             .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("hotel_type")))
 
 
@@ -244,5 +244,5 @@ def guest_country_segment_mix(star: Star) -> DataFrame:
                       ["bookings", "revenue"], text_by=["country", "market_segment"])
     return (out.select("country", "market_segment",
                        F.col("bookings").cast("long").alias("total_bookings"),
-                       F.col("revenue").alias("total_revenue"))
+                       F.col("revenue").cast("double").alias("total_revenue"))
             .orderBy(F.desc_nulls_last("total_revenue")))

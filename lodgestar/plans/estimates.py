@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.dates import arrival_date
@@ -43,16 +43,15 @@ def approx_adr_quantiles_by_hotel(star: Star, accuracy: int = 10_000) -> DataFra
 def approx_top_countries(extract: DataFrame, share: float = 0.01) -> DataFrame:
     """Guest countries holding at least ``share`` of all extract rows.
 
-    Counts are exact per country: one map-side-combined aggregation whose
-    output has one row per distinct country, from which the total is taken.
+    Counts are exact per country, from one map-side-combined aggregation. The total
+    is a scalar subquery that reads no column.
     """
     country = F.upper(F.trim(F.col("country")))
     counts = extract.groupBy(country.alias("country")).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    ranked = counts.withColumn("__total", total)
-    kept = ranked.where(F.col("country").isNotNull() & (F.col("country") != "")
+    total = extract.agg(F.count(F.lit(1))).scalar()
+    kept = counts.where(F.col("country").isNotNull() & (F.col("country") != "")
                         & (F.col("country") != "NULL")
-                        & (F.col("n") >= F.lit(share) * F.col("__total")))
+                        & (F.col("n") >= F.lit(share) * total))
     return (kept.select("country", F.col("n").cast("double").alias("approx_bookings"))
             .orderBy(F.desc("approx_bookings")))
 

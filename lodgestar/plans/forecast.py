@@ -1,8 +1,9 @@
 """Monthly demand forecast per hotel type from past monthly bookings.
 
 The forecast for a (hotel type, calendar month) of the coming year is that
-month's mean over the hotel's past arrival years, a month without bookings
-in a year counting as zero. Back-tests on the bookings history (forecast the
+month's mean over the hotel's past arrival years. A month in which the hotel had
+no bookings counts as zero if any other hotel had some, and not at all if none
+had: that month is not loaded yet. Back-tests on the bookings history (forecast the
 last year from the earlier ones) gave about half the error of repeating last
 year and a quarter of that of a per-month linear trend, whose two or three
 points per month make the slope mostly noise. The job is one roll-up of the
@@ -36,17 +37,17 @@ def monthly_demand_forecast(star: Star, last_history_year: int | None = None,
     history = monthly_history(star)
     if last_history_year is not None:
         history = history.where(F.col("year") <= last_history_year)
-    per_hotel = Window.partitionBy("hotel_type")
-    history = (history
-               .withColumn("history_years",
-                           F.size(F.collect_set("year").over(per_hotel)))
-               .withColumn("last_year", F.max("year").over(Window.partitionBy())))
-    fits = history.groupBy("hotel_type", "month_number").agg(
-        F.sum("bookings").alias("total"),
-        F.first("history_years").alias("history_years"),
+    loaded = (history.select("hotel_type", "year").distinct()
+              .join(history.select("year", "month_number").distinct(), "year"))
+    columns = ["hotel_type", "year", "month_number"]
+    months = (loaded.select(*columns, F.lit(0).cast("long").alias("bookings"))
+              .unionByName(history.select(*columns, "bookings"))
+              .groupBy(*columns).agg(F.sum("bookings").alias("bookings"))
+              .withColumn("last_year", F.max("year").over(Window.partitionBy())))
+    fits = months.groupBy("hotel_type", "month_number").agg(
+        F.sum("bookings").alias("total"), F.count(F.lit(1)).alias("history_years"),
         F.first("last_year").alias("last_year"),
-        F.sum(F.when(F.col("year") == F.col("last_year"), F.col("bookings")))
-        .alias("last_year_bookings"))
+        F.sum(F.when(F.col("year") == F.col("last_year"), F.col("bookings"))).alias("last_year_bookings"))
     year = F.lit(target_year) if target_year is not None else F.col("last_year") + 1
     return (fits.select("hotel_type", year.cast("int").alias("year"), "month_number",
                         month_name("month_number").alias("month_name"),

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgestar.operators.graph import bipartite_components, star_pagerank
-from lodgestar.sources.warehouse import DIMENSIONS, MEASURES, TABLE_SCHEMAS, Star
+from lodgestar.operators.graph import bipartite_components, existing_links, star_pagerank
+from lodgestar.sources.warehouse import DIMENSIONS, FOREIGN_KEYS, MEASURES, TABLE_SCHEMAS, Star
 
 # Vertex label of each table.
 LABELS = {
@@ -46,18 +46,13 @@ def graph_vertices(star: Star) -> DataFrame:
 def graph_edges(star: Star) -> DataFrame:
     """Booking -> dimension row edges, typed by the foreign key column.
 
-    Null and orphan keys give no edge. One semi-join per key keeps the fact
-    in place (small dimensions are broadcast) instead of shuffling a
-    seven-times-larger unpivoted fact.
+    Null and orphan keys give no edge. The keys are checked while each booking is
+    still one row, and only then unpivoted.
     """
-    frames = []
-    for table, key in DIMENSIONS:
-        linked = star.fact.select("booking_id", key).join(
-            star.dimension(table).select(key), key, "left_semi")
-        frames.append(linked.select(F.col("booking_id").alias("src"),
-                                    F.lit(key).alias("relationship"),
-                                    F.col(key).alias("dst")))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    linked = existing_links(star.fact.select("booking_id", *FOREIGN_KEYS),
+                            [(key, star.dimension(table)) for table, key in DIMENSIONS])
+    return (linked.withColumnRenamed("booking_id", "src")
+            .unpivot("src", FOREIGN_KEYS, "relationship", "dst").where(F.col("dst").isNotNull()))
 
 
 def graph_match(star: Star) -> DataFrame:
@@ -83,6 +78,5 @@ def guest_segment_components(star: Star) -> DataFrame:
 
 def relationship_pagerank(star: Star, damping: float = 0.85) -> DataFrame:
     """PageRank over graph_vertices with graph_edges taken in both directions."""
-    links = [(key, LABELS[table]) for table, key in DIMENSIONS]
     hubs = [(LABELS[table], star.dimension(table), key) for table, key in DIMENSIONS]
-    return star_pagerank(star.fact, "booking_id", links, hubs, damping=damping)
+    return star_pagerank(star.fact, "booking_id", hubs, damping=damping)

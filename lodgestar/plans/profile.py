@@ -86,22 +86,19 @@ PREVIEW_COLUMNS = ["hotel", "arrival_date_year", "arrival_date_month",
 def transform_preview(extract: DataFrame, n: int = 20) -> DataFrame:
     """n transformed rows of distinct source lines, for checking by eye.
 
-    Takes the lines with the smallest (file, line) via a bounded top-k (no
-    full sort or shuffle). Repeated deliveries of a line are identical, so
-    the top-k is widened until it holds n distinct lines or the whole extract.
+    Any lines will do, so only as much of the extract is read as gives n distinct
+    ones; repeated deliveries of a line are identical.
     """
     rows = extract.select(*LINE_KEY, *PREVIEW_COLUMNS,
                           arrival_date().alias("full_date_calc"),
                           total_nights().alias("total_stay_nights_calc"),
                           total_guests().alias("total_guests_calc"), "adr")
-    k = 2 * n
+    wanted = 2 * n
     while True:
-        top = rows.orderBy(*LINE_KEY).limit(k)
-        stats = top.agg(F.count(F.lit(1)).alias("rows"),
-                        F.count_distinct(*LINE_KEY).alias("lines")).collect()[0]
-        if stats["lines"] >= n or stats["rows"] < k:
+        read = rows.limit(wanted).collect()
+        lines = {tuple(row[c] for c in LINE_KEY): row for row in read}
+        if len(lines) >= n or len(read) < wanted:
             break
-        k *= 4
-    return (top.dropDuplicates(LINE_KEY).orderBy(*LINE_KEY).limit(n)
-            .select(*PREVIEW_COLUMNS, "full_date_calc", "total_stay_nights_calc",
-                    "total_guests_calc", "adr"))
+        wanted *= 4
+    shown = list(lines.values())[:n]
+    return extract.sparkSession.createDataFrame(shown, rows.schema).drop(*LINE_KEY)

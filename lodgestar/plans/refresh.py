@@ -5,7 +5,7 @@ validates them, and only then appends the folder to the warehouse's
 publication log. Readers always open the newest published run, so a refresh
 that stops or fails part way leaves the previous warehouse readable and
 unchanged, and rerunning it simply produces (and publishes) a complete run.
-Keys are derived from the data and the file splits alone, so the same extract
+Keys are derived from the data alone, so the same extract
 gives identical tables on every run.
 """
 
@@ -18,6 +18,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgestar.functions.measures import exact
+from lodgestar.operators.rollup import fact_rollup
+from lodgestar.plans.analytics import total_cancellations
 from lodgestar.plans.checks import orphan_foreign_keys
 from lodgestar.plans.dimensions import SPECS, build_dimension
 from lodgestar.plans.facts import fact_booking, loadable, reject_bookings
@@ -140,13 +143,16 @@ def load_reconciliation(spark: SparkSession, extract: DataFrame, run_dir: str) -
     Checks: rows (facts + rejects = extract rows), revenue (rounded to cents),
     cancellations, and orphan keys (expected 0).
     """
-    from lodgestar.plans.analytics import revenue_by_hotel, total_cancellations
-
     star = build_run(spark, extract, run_dir)
-    rejects = spark.read.parquet(_path(run_dir, REJECTS))
+    return reconcile(extract, star, spark.read.parquet(_path(run_dir, REJECTS)))
+
+
+def reconcile(extract: DataFrame, star: Star, rejects: DataFrame) -> DataFrame:
+    """The checks of ``load_reconciliation`` for a warehouse that is already built."""
+    spark = extract.sparkSession
     flat = loadable(extract).agg(
-        F.sum(F.col("adr") * (F.col("stays_in_week_nights")
-                              + F.col("stays_in_weekend_nights"))).alias("revenue"),
+        F.sum(exact(F.col("adr") * (F.col("stays_in_week_nights")
+                                    + F.col("stays_in_weekend_nights")))).alias("revenue"),
         F.sum("is_canceled").cast("double").alias("cancellations"))
     def value(df: DataFrame, name: str, kind: str, column) -> DataFrame:
         return df.select(F.lit(name).alias("check_name"), F.lit(kind).alias("kind"),
@@ -159,8 +165,8 @@ def load_reconciliation(spark: SparkSession, extract: DataFrame, run_dir: str) -
         value(facts_n, "rows", "actual", F.col("n")),
         value(rejects_n, "rows", "actual", F.col("n")),
         value(flat, "revenue", "expected", F.col("revenue")),
-        value(revenue_by_hotel(star).agg(F.sum("total_revenue").alias("r")), "revenue",
-              "actual", F.col("r")),
+        value(fact_rollup(star.fact, [(star.hotel, "hotel_id")], [], ["revenue"]), "revenue",
+              "actual", F.col("revenue")),
         value(flat, "cancellations", "expected", F.col("cancellations")),
         value(total_cancellations(star), "cancellations", "actual",
               F.col("total_cancellations")),

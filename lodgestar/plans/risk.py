@@ -11,13 +11,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.dates import month_number
 from lodgestar.functions.text import null_sentinel_to_null, text_to_count
+from lodgestar.session import new_work_dir
 from lodgestar.sources.extract import LINE_KEY
 
 CATEGORICAL = ["hotel", "country", "market_segment", "distribution_channel",
@@ -27,6 +28,8 @@ NUMERIC = ["lead_time", "arrival_date_week_number", "stays_in_week_nights",
            "stays_in_weekend_nights", "adults", "children_n", "babies", "is_repeated_guest",
            "previous_cancellations", "previous_bookings_not_canceled", "adr",
            "required_car_parking_spaces", "total_of_special_requests"]
+# Categories are hashed into this many columns, so no list of their values is kept.
+HASHED_FEATURES = 1 << 14
 
 
 def booking_time_features(lines: DataFrame) -> DataFrame:
@@ -47,16 +50,6 @@ def booking_time_features(lines: DataFrame) -> DataFrame:
     return out.withColumns(filled).withColumns(flags).withColumns(shaped)
 
 
-def _feature_stages():
-    indexers = [StringIndexer(inputCol=f"c_{c}", outputCol=f"i_{c}", handleInvalid="keep")
-                for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"i_{c}" for c in CATEGORICAL],
-                            outputCols=[f"o_{c}" for c in CATEGORICAL], handleInvalid="keep")
-    inputs = ([f"o_{c}" for c in CATEGORICAL] + [f"n_{c}" for c in NUMERIC]
-              + [f"m_{c}" for c in NUMERIC] + ["n_log_lead", "n_log_adr"])
-    return indexers, encoder, VectorAssembler(inputCols=inputs, outputCol="features")
-
-
 def distinct_labelled_lines(extract: DataFrame) -> DataFrame:
     """One row per source line with a known label (repeated deliveries are copies)."""
     return extract.where(F.col("is_canceled").isNotNull()).dropDuplicates(LINE_KEY)
@@ -66,23 +59,17 @@ def cancellation_risk_model(extract: DataFrame,
                             train_before: datetime = datetime(2024, 1, 1),
                             reg_param: float = 0.001) -> DataFrame:
     """Fit on lines extracted before ``train_before``; score every labelled line."""
-    lines = booking_time_features(distinct_labelled_lines(extract))
-    train = lines.where(F.col("extracted_at") < F.lit(train_before))
-    indexers, encoder, assembler = _feature_stages()
-    fitted = train
-    transforms = []
-    for indexer in indexers:
-        model = indexer.fit(fitted)
-        transforms.append(model)
-        fitted = model.transform(fitted)
-    encoder_model = encoder.fit(fitted)
-    transforms.append(encoder_model)
-    fitted = assembler.transform(encoder_model.transform(fitted))
+    spark = extract.sparkSession
+    written = f"{new_work_dir(spark, 'risk-features')}/lines"
+    numbers = [f"n_{c}" for c in NUMERIC] + [f"m_{c}" for c in NUMERIC] + ["n_log_lead", "n_log_adr"]
+    categories = [f"c_{c}" for c in CATEGORICAL]
+    (booking_time_features(distinct_labelled_lines(extract))
+     .select(*LINE_KEY, "extracted_at", F.col("is_canceled").cast("double").alias("label"), *categories, *numbers)
+     .write.parquet(written))
+    hasher = FeatureHasher(inputCols=categories, outputCol="hashed", numFeatures=HASHED_FEATURES)
+    assembler = VectorAssembler(inputCols=["hashed", *numbers], outputCol="features")
+    lines = assembler.transform(hasher.transform(spark.read.parquet(written)))
     classifier = LogisticRegression(featuresCol="features", labelCol="label",
                                     regParam=reg_param, elasticNetParam=0.0, maxIter=100)
-    model = classifier.fit(fitted.withColumn("label", F.col("is_canceled").cast("double")))
-    scored = lines
-    for t in transforms:
-        scored = t.transform(scored)
-    scored = model.transform(assembler.transform(scored))
+    scored = classifier.fit(lines.where(F.col("extracted_at") < F.lit(train_before))).transform(lines)
     return scored.select(*LINE_KEY, vector_to_array("probability")[1].alias("cancel_probability"))
