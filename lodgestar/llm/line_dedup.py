@@ -1,11 +1,11 @@
 """Removing passages of lines that other documents already hold.
 
-Each document is cut into chunks of lines. A rolling hash over neighbouring line
-hashes chooses the cuts, so lines added in front of a passage do not move the
-cuts inside it. A line of 50 words or more is a passage in itself and always
-stands alone. Chunk hashes that occur twice anywhere in the corpus are looked up
-again in the texts and compared byte by byte; the occurrence in the smallest
-doc_id stays and every other one is removed.
+A passage is a run of neighbouring lines with 50 words or more. From every line
+the shortest passage that begins there and the shortest one that ends there are
+compared with the rest of the corpus; together they cover each line of any longer
+run that two documents share. Hashes that occur twice anywhere in the corpus are
+looked up again in the texts and compared byte by byte; the occurrence in the
+smallest doc_id stays and every other one is removed.
 """
 
 from __future__ import annotations
@@ -21,50 +21,45 @@ from pyspark.sql.types import StructType
 from lodgestar.llm.tables import row_key, staged
 from lodgestar.llm.text import utf8_texts, with_text_columns
 
-ROLL = 0x9E3779B97F4A7C15
-MASK = (1 << 64) - 1
-
 _CHUNKS = "chunks array<struct<start: int, lines: int, hash: bigint>>"
 
 
-def cut_lines(text: bytes, divisor: int = 3, passage_words: int = 50,
-              least_words: int = 20) -> list[tuple[int, int, int]]:
-    """The chunks of one text that may be shared: (first line, lines, signed 64-bit hash).
+def cut_lines(text: bytes, passage_words: int = 50) -> list[tuple[int, int, int]]:
+    """The shortest passages of one text: (first line, lines, signed 64-bit hash).
 
-    A cut follows a line when the rolling hash of that line and the one before it
-    is divisible by ``divisor``, once the chunk has two lines. Chunks of several
-    lines need ``least_words`` words, single lines ``passage_words``.
+    They overlap, and begin and end with lines that hold words.
     """
     lines = text.split(b"\n")
-    found = []
-
-    def close(start: int, end: int, words: int) -> None:
-        if words >= (least_words if end - start > 1 else passage_words):
-            value = xxhash.xxh64_intdigest(b"\n".join(lines[start:end]))
-            found.append((start, end - start, value - (1 << 64) if value >> 63 else value))
-
-    start, held, before = 0, 0, 0
-    for i, line in enumerate(lines):
-        words = len(line.split())
-        if words >= passage_words:
-            close(start, i, held)
-            close(i, i + 1, words)
-            start, held, before = i + 1, 0, 0
-            continue
-        own = xxhash.xxh64_intdigest(line)
-        held += words
-        if i > start and ((before * ROLL + own & MASK) >> 16) % divisor == 0:
-            close(start, i + 1, held)
-            start, held = i + 1, 0
-        before = own
-    close(start, len(lines), held)
-    return found
+    words = [len(line.split()) for line in lines]
+    found = set()
+    end = held = 0
+    for start, own in enumerate(words):
+        while end < len(words) and held < passage_words:
+            held += words[end]
+            end += 1
+        if held < passage_words:
+            break
+        if own:
+            found.add((start, end))
+        held -= own
+    start = held = 0
+    for end, own in enumerate(words, 1):
+        held += own
+        while held - words[start] >= passage_words:
+            held -= words[start]
+            start += 1
+        if own and held >= passage_words:
+            found.add((start, end))
+    hashes = [xxhash.xxh64_intdigest(b"\n".join(lines[start:end])) for start, end in found]
+    return [(start, end - start, value - (1 << 64) if value >> 63 else value)
+            for (start, end), value in zip(found, hashes)]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Every occurrence but the first of a passage: row_key, start, lines, first_doc_id.
 
-    ``docs`` needs row_key, doc_id and text.
+    ``docs`` needs row_key, doc_id and text. Where a text repeats a few lines over
+    and over, an occurrence that shares lines with the first one is part of it.
     """
     def chunked(texts):
         return [pa.array([[{"start": s, "lines": n, "hash": h} for s, n, h in cut_lines(text)]
@@ -89,25 +84,39 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     first = (passages.groupBy("hash", "passage")
              .agg(F.min("place").alias("first"), F.count("*").alias("found"))
              .where("found > 1").drop("found"))
-    return (passages.join(first, ["hash", "passage"]).where(~F.col("place").eqNullSafe(F.col("first")))
+    part_of_first = ((F.col("place.row_key") == F.col("first.row_key"))
+                     & (F.col("place.start") < F.col("first.start") + F.col("lines")))
+    return (passages.join(first, ["hash", "passage"]).where(~part_of_first)
             .select("place.row_key", "place.start", "lines", F.col("first.doc_id").alias("first_doc_id")))
 
 
-def without_lines(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
-    """The text without the lines of the spans, and how many lines went."""
+def without_lines(text: bytes, spans: list[dict] | None) -> tuple[bytes, int, list[dict] | None]:
+    """The text without the lines of the spans, how many lines went, and the spans joined.
+
+    ``spans`` are in order of their start. Those that repeat the same document are
+    joined if they overlap or only blank lines lie between them, which go too.
+    """
     if not spans:
-        return text, 0
+        return text, 0, spans
     lines = text.split(b"\n")
-    gone = set()
+    joined, last = [], {}
     for span in spans:
+        before, end = last.get(span["first_doc_id"]), span["start"] + span["lines"]
+        if before and not any(line.split() for line in lines[before["start"] + before["lines"]:span["start"]]):
+            before["lines"] = max(before["lines"], end - before["start"])
+        else:
+            last[span["first_doc_id"]] = dict(span)
+            joined.append(last[span["first_doc_id"]])
+    gone = set()
+    for span in joined:
         gone.update(range(span["start"], span["start"] + span["lines"]))
-    return b"\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
+    return b"\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone), joined
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Append clean_text, removed_lines and removed to every document.
 
-    ``removed`` lists (start, lines, first_doc_id) of each passage taken out.
+    ``removed`` lists (start, lines, first_doc_id) of each run of lines taken out.
     Null and empty texts stay as they are. Rows equal in doc_id and text are one
     document delivered twice and are edited alike. A document that holds nothing
     new ends up with an empty text.
@@ -127,10 +136,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             texts = batch.column(0).field("text")
             edited = [without_lines(text, spans)
                       for text, spans in zip(utf8_texts(texts), batch.column(1).to_pylist())]
-            clean = pa.array([None if missing else text for (text, _), missing
+            clean = pa.array([None if missing else text for (text, *_), missing
                               in zip(edited, texts.is_null().to_pylist())], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, clean.cast(pa.string()), pa.array([n for _, n in edited], pa.int32())],
+                [batch.column(0), pa.array([spans for *_, spans in edited], batch.column(1).type),
+                 clean.cast(pa.string()), pa.array([n for _, n, _ in edited], pa.int32())],
                 names=out.names)
 
     return joined.mapInArrow(rewrite, out)

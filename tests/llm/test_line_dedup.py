@@ -30,6 +30,26 @@ def test_shared_passages_stay_once(documents):
     assert found[101].removed_lines >= 34 and "second" in found[101].clean_text
 
 
+def test_repeated_runs_of_short_lines_go_whole(documents):
+    rows, kept = [], []
+    for i, lengths in enumerate([(20, 20, 20), (49, 10, 10), (10, 10, 49), (15, 15, 15, 15), (10,) * 6, (30, 0, 30), (60, 0, 60)] * 3):
+        passage = "\n".join(sentence(f"p{i}l{k}_", n) for k, n in enumerate(lengths))
+        kept.append(f"{sentence(f'front{i}_')}\n{sentence(f'back{i}_')}")
+        rows += [(i, f"{sentence(f'a{i}_')}\n{passage}\n{sentence(f'b{i}_')}"),
+                 (100 + i, kept[-1].replace("\n", f"\n{passage}\n"))]
+    found = cleaned(documents(rows))
+    for i, text in enumerate(kept):
+        assert found[i].clean_text == rows[2 * i][1]
+        assert found[100 + i].clean_text == text
+        assert [(r.start, r.first_doc_id) for r in found[100 + i].removed] == [(1, i)]
+
+
+def test_one_passage_of_a_line_repeated_over_and_over_stays(documents):
+    line = sentence("again", 10)
+    found = cleaned(documents([(1, "\n".join([line] * 40))]))
+    assert found[1].clean_text == "\n".join([line] * 5)
+
+
 def test_short_common_lines_and_odd_rows_stay(documents, odd_texts):
     rows = [(i, f"Read more\n{sentence(f'a{i}_')}\nAll rights reserved") for i in range(20)]
     rows += [(100 + i, t) for i, t in enumerate(odd_texts)] + [(None, "null id"), (100, None)]
