@@ -1,8 +1,10 @@
 """Formatting chats with tool calls: linked, ordered, validated, as canonical JSON.
 
-Calls and results meet in a hash join on conversation and call id. A call may use
-the result of another one by giving ``{"$result": "<call id>"}`` as an argument;
-calls are placed after everything they use. Arguments are checked against the
+Calls and results meet by conversation and call id. A conversation may use an id
+again: a result then answers the latest call of its id that is still open. A call may
+use the result of another one by giving ``{"$result": "<call id>"}`` as an argument,
+which means the latest call of that id up to the same turn; calls are placed after
+everything they use. Arguments are checked against the
 tool's schema. Every message, with or without a call, becomes one line of JSON
 with sorted keys and no spare white space, so equal messages are equal strings.
 """
@@ -13,7 +15,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgestar.llm.tables import staged
@@ -72,6 +74,43 @@ def call_steps(uses: DataFrame) -> DataFrame:
         placed = staged(placed.unionByName(ready), "call-steps")
 
 
+def answered_calls(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Every call and result once, in one row if they belong together: conv_id, call_id, call, result.
+
+    Along the turns of one id, each call opens a level and each result closes the
+    last one. On a level calls and results take turns, so a result belongs to the
+    call before it. A result in front of all calls belongs to the level's last one if
+    that is open.
+    """
+    both = calls.unionByName(results, allowMissingColumns=True).withColumn("asks", F.col("call").isNotNull().cast("int"))
+    # Of calls in one turn the first is answered first, so it is opened last.
+    order = [F.coalesce("call.turn", "result.turn"), F.col("asks").desc(), F.col("call.item").desc(), "call", "result"]
+    by_id = Window.partitionBy("conv_id", "call_id")
+    by_level = Window.partitionBy("conv_id", "call_id", "level")
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    opened = F.sum(2 * F.col("asks") - 1).over(by_id.orderBy(*order).rowsBetween(*so_far))
+    levels = (both.withColumn("level", opened + 1 - F.col("asks"))
+              .withColumn("number", F.sum("asks").over(by_level.orderBy(*order).rowsBetween(*so_far)))
+              .withColumn("asked", F.sum("asks").over(by_level)).withColumn("events", F.count("*").over(by_level)))
+    in_front = (F.col("number") == 0) & (F.col("events") == 2 * F.col("asked"))
+    return (levels.withColumn("number", F.when(in_front, F.col("asked")).otherwise(F.col("number")))
+            .groupBy("conv_id", "call_id", "level", "number")
+            .agg(F.max("call").alias("call"), F.max("result").alias("result")).drop("level", "number"))
+
+
+def used_calls(calls: DataFrame) -> DataFrame:
+    """Which calls use the result of which: conv_id, call_id and used_id, both as (turn, item, id)."""
+    place = F.struct("call.turn", "call.item", F.col("call_id").alias("id"))
+    names = F.regexp_extract_all("call.arguments", F.lit(r'\{\s*"\$result"\s*:\s*"([^"]*)"\s*\}'), F.lit(1))
+    uses = calls.select("conv_id", "call.turn", place.alias("user"), F.explode(names).alias("id"))
+    made = calls.where("call_id is not null").select("conv_id", "call.turn", F.col("call_id").alias("id"), place.alias("place"))
+    same_id = Window.partitionBy("conv_id", "id")
+    unknown = F.struct(F.lit(None).cast("int").alias("turn"), F.lit(None).cast("int").alias("item"), "id")
+    used = F.coalesce(F.max("place").over(same_id.orderBy("turn")), F.min("place").over(same_id), unknown)
+    return (made.unionByName(uses, allowMissingColumns=True).withColumn("used_id", used).where("user is not null")
+            .select("conv_id", F.col("user").alias("call_id"), "used_id"))
+
+
 def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row per message or call: conv_id, turn, step, item, call_id, status, line.
 
@@ -79,24 +118,23 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     as JSON text) and call_id (the call that a message of role tool answers). In a
     conversation, (turn, step, item) is the order of the lines; a result stands in
     the line of its call. ``status`` is ok, unanswered, unknown_tool,
-    bad_arguments or circular for calls, no_call for results without one and
-    message for the rest. Of calls or results that repeat an id the first counts.
+    bad_arguments or circular for calls, no_call for results without one, no_id for
+    calls and results without an id and message for the rest.
     """
     plain = messages.where("coalesce(role, '') <> 'tool' and (text is not null or coalesce(size(calls), 0) <= 0)")
-    asked = messages.select("conv_id", "turn", F.posexplode("calls").alias("item", "call"))
-    calls = (asked.groupBy("conv_id", F.col("call.id").alias("call_id"))
-             .agg(F.min(F.struct("turn", "item", "call.name", "call.arguments")).alias("call")))
-    results = (messages.where("role = 'tool'").groupBy("conv_id", "call_id")
-               .agg(F.min(F.struct("turn", "text")).alias("result")))
-    used = F.regexp_extract_all("call.arguments", F.lit(r'\{\s*"\$result"\s*:\s*"([^"]*)"\s*\}'), F.lit(1))
-    uses = calls.select("conv_id", "call_id", F.explode(used).alias("used_id"))
-    steps = call_steps(uses).withColumnRenamed("step", "found_step")
-    waits = uses.select("conv_id", "call_id").distinct().withColumn("uses", F.lit(True))
-    same = F.expr("c.conv_id <=> r.conv_id AND c.call_id <=> r.call_id")
-    linked = calls.alias("c").join(results.alias("r"), same, "full").select(
-        F.coalesce("c.conv_id", "r.conv_id").alias("conv_id"),
-        F.coalesce("c.call_id", "r.call_id").alias("call_id"), "call", "result")
-    linked = linked.join(steps, ["conv_id", "call_id"], "left").join(waits, ["conv_id", "call_id"], "left").select(
+    calls = (messages.select("conv_id", "turn", F.posexplode("calls").alias("item", "call"))
+             .select("conv_id", F.col("call.id").alias("call_id"),
+                     F.struct("turn", "item", "call.name", "call.arguments").alias("call")))
+    results = messages.where("role = 'tool'").select("conv_id", "call_id", F.struct("turn", "text").alias("result"))
+    uses = staged(used_calls(calls), "used-calls")
+    steps = call_steps(uses).select("conv_id", F.col("call_id").alias("place"), F.col("step").alias("found_step"))
+    waits = uses.select("conv_id", F.col("call_id").alias("place")).distinct().withColumn("uses", F.lit(True))
+    with_id, without_id = F.col("call_id").isNotNull(), F.col("call_id").isNull()
+    linked = (answered_calls(calls.where(with_id), results.where(with_id))
+              .unionByName(calls.where(without_id), allowMissingColumns=True)
+              .unionByName(results.where(without_id), allowMissingColumns=True)
+              .withColumn("place", F.struct("call.turn", "call.item", F.col("call_id").alias("id"))))
+    linked = linked.join(steps, ["conv_id", "place"], "left").join(waits, ["conv_id", "place"], "left").select(
         "conv_id", F.coalesce("call.turn", "result.turn").alias("turn"),
         (F.coalesce("found_step", F.lit(0)) + 1).alias("step"), F.coalesce("call.item", F.lit(0)).alias("item"),
         "call_id", F.lit(None).cast("string").alias("role"), F.col("result.text").alias("text"),
@@ -112,12 +150,12 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         if not row.called and not row.answered:
             return "message", canonical({"role": row.role, "content": row.text})
         if not row.called:
-            return "no_call", canonical({"role": "tool", "id": row.call_id, "content": row.text})
+            return "no_id" if row.call_id is None else "no_call", canonical({"role": "tool", "id": row.call_id, "content": row.text})
         try:
             arguments, readable = json.loads(row.arguments or ""), True
         except ValueError:
             arguments, readable = row.arguments, False
-        status = ("circular" if row.circular else "unknown_tool" if row.name not in schemas
+        status = ("no_id" if row.call_id is None else "circular" if row.circular else "unknown_tool" if row.name not in schemas
                   else "bad_arguments" if not readable or not fits_schema(arguments, schemas[row.name])
                   else "ok" if row.answered else "unanswered")
         return status, canonical({"role": "assistant", "id": row.call_id, "name": row.name,

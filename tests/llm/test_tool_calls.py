@@ -30,14 +30,32 @@ def test_faults_are_named(spark):
             (1, 1, "tool", "lost", None, "unasked"), (2, 0, None, None, [], None), (None, None, "user", "no id", None, None),
             (2, 1, "tool", "no call id", None, None), (2, 2, "user", "", None, None), (2, 2, "user", "", None, None)]
     found = lines(spark, rows)
-    status = {r.call_id: r.status for r in found if r.call_id}
-    assert status == {"x": "bad_arguments", "y": "unknown_tool", "z": "bad_arguments", "open": "unanswered",
-                      "p": "circular", "q": "circular", "unasked": "no_call"}
+    status = sorted((r.call_id, r.status) for r in found if r.call_id)
+    assert status == [("open", "unanswered"), ("p", "circular"), ("q", "circular"), ("unasked", "no_call"),
+                      ("x", "bad_arguments"), ("x", "unanswered"), ("y", "unknown_tool"), ("z", "bad_arguments")]
     assert sum(r.status == "message" for r in found) == 5
     assert all(canonical(json.loads(r.line)) == r.line for r in found)
     assert lines(spark, []) == []
 
 
+def test_ids_used_again_keep_every_call_and_result(spark):
+    one, two, of_a = '{"a": 1}', '{"a": 2}', '{"a": {"$result": "a"}}'
+    rows = [(1, 0, "assistant", None, [("a", "add", one), ("b", "add", of_a)], None), (1, 1, "tool", "first", None, "a"),
+            (1, 2, "assistant", None, [("b", "add", of_a), ("a", "add", two)], None),
+            (1, 3, "tool", "second", None, "a"), (1, 4, "tool", "of second", None, "b"), (1, 5, "tool", "spare", None, "a"),
+            (2, 0, "tool", "early", None, "a"), (2, 1, "assistant", None, [("a", "add", one)], None),
+            (3, 0, "assistant", None, [("a", "add", one), ("a", "add", two)], None),
+            (3, 1, "tool", "first", None, "a"), (3, 2, "tool", "second", None, "a"),
+            (4, 0, "assistant", None, [(None, "add", one), (None, "add", two)], None),
+            (4, 1, "tool", "x", None, None), (4, 2, "tool", "y", None, None)]
+    found = [(r.conv_id, r.turn, r.step, r.call_id, r.status, json.loads(r.line).get("result")) for r in lines(spark, rows)]
+    assert found == [(1, 0, 1, "a", "ok", "first"), (1, 0, 2, "b", "unanswered", None),
+                     (1, 2, 1, "a", "ok", "second"), (1, 2, 2, "b", "ok", "of second"), (1, 5, 1, "a", "no_call", None),
+                     (2, 1, 1, "a", "ok", "early"), (3, 0, 1, "a", "ok", "first"), (3, 0, 1, "a", "ok", "second"),
+                     (4, 0, 1, None, "no_id", None), (4, 0, 1, None, "no_id", None),
+                     (4, 1, 1, None, "no_id", None), (4, 2, 1, None, "no_id", None)]
+
+
 def test_schema_rules():
     assert fits_schema({"a": 1}, TOOLS["add"]) and not fits_schema({"a": True}, TOOLS["add"])
     assert not fits_schema({"b": []}, TOOLS["add"]) and not fits_schema({"a": 1, "b": ["x"]}, TOOLS["add"])
