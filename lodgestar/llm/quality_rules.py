@@ -2,19 +2,21 @@
 
 Each rule rejects a document when a share measured on its text (symbols,
 capitals, repeated words, ...) exceeds a cutoff. Cutoffs come from a fixed grid.
-Per stratum and rule, labelled good documents serve as a holdout: starting at
-the most lenient cutoff, a cutoff is certified while an exact binomial test
-rejects "more than the allowed share of good documents would be lost". Testing
-in this fixed order needs no correction within a rule; the error level is
-divided by the number of (stratum, rule) pairs, so all guarantees hold together
-with the stated confidence. Of the certified cutoffs the one that best separates
-good from bad documents is used; a stratum with too few labels certifies nothing
-and rejects nothing.
+Per stratum, a sequence of ever stricter sets of cutoffs is laid out from documents
+labelled bad and from those without a label. Documents labelled good serve as a
+holdout: starting at the most lenient set, a set is certified while an exact binomial
+test rejects "more than the allowed share of good documents would be lost to all its
+rules together". The sequence does not depend on the good documents, so testing in its
+order needs no correction; the error level is divided by the number of strata only, so
+all guarantees hold together with the stated confidence. Of the certified sets the one
+that best separates good from bad documents is used; a stratum with too few labels
+certifies nothing and rejects nothing.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -108,24 +110,50 @@ def binomial_at_most(k: int, n: int, p: float) -> float:
     return float(min(1.0, math.exp(top) * np.exp(logs - top).sum())) if top > -700 else 0.0
 
 
-def choose_cutoff(good: np.ndarray, bad: np.ndarray, allowed: float, level: float) -> float | None:
-    """The best certified cutoff, or None.
+def choose_cutoff(good: np.ndarray, bad: np.ndarray, allowed: float, level: float, cutoffs: Sequence = CUTOFFS):
+    """The best certified one of ``cutoffs``, which begin with the strictest, or None.
 
     ``good[i]`` and ``bad[i]`` count labelled documents that exceed exactly the
-    first ``i`` cutoffs of the grid.
+    first ``i`` cutoffs.
     """
     n_good, n_bad = int(good.sum()), int(bad.sum())
     best, gain = None, 0.0
-    for i in range(len(CUTOFFS) - 1, -1, -1):
+    for i in range(len(cutoffs) - 1, -1, -1):
         lost, caught = int(good[i + 1:].sum()), int(bad[i + 1:].sum())
         if not n_good or lost > allowed * n_good or binomial_at_most(lost, n_good, allowed) > level:
             break
         value = caught / max(n_bad, 1) - lost / n_good
         if value > gain:
-            best, gain = CUTOFFS[i], value
+            best, gain = cutoffs[i], value
     return best
 
 
+def stricter_sets(levels: np.ndarray, bad: np.ndarray, unlabelled: np.ndarray) -> tuple[list[tuple], np.ndarray]:
+    """Sets of cutoffs, the strictest first, and how many of them reject each row.
+
+    A row of ``levels`` says how many cutoffs of the grid each rule's share exceeds;
+    ``bad`` and ``unlabelled`` count the documents it stands for. Each set tightens
+    one rule of the set before it until another bad document is caught: the rule that
+    rejects the fewest unlabelled documents for each bad one, or else the most
+    lenient one.
+    """
+    sets, current = [], [None] * levels.shape[1]
+    kept, since = np.ones(len(levels), dtype=bool), np.full(len(levels), -1)
+    while True:
+        options = []
+        for rule, top in enumerate(levels[kept & (bad > 0)].max(axis=0, initial=0)):
+            if top:
+                caught = kept & (levels[:, rule] >= top)
+                options.append((unlabelled[caught].sum() / bad[caught].sum(), -top, rule))
+        if not options:
+            return sets[::-1], np.where(since < 0, 0, len(sets) - since)
+        _, below, rule = min(options)
+        caught = kept & (levels[:, rule] >= -below)
+        since[caught], kept = len(sets), kept & ~caught
+        current[rule] = CUTOFFS[-below - 1]
+        sets.append(tuple(current))
+
+
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, false_rejections: float = 0.03,
                 confidence: float = 0.95) -> DataFrame:
     """Certified cutoffs per stratum: one row (stratum, <rule> double ...).
@@ -139,23 +167,17 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, false_rejections: float
     labelled = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     level = [sum((F.col(rule) > c).cast("int") for c in CUTOFFS).alias(rule) for rule in RULES]
     counted = (measured.where("n_words > 0").select("doc_id", "stratum", *level)
-               .join(labelled, "doc_id")
-               .unpivot(["stratum", "quality"], list(RULES), "rule", "level")
-               .groupBy("stratum", "quality", "rule", "level").count())
+               .join(labelled, "doc_id", "left").groupBy("stratum", "quality", *RULES).count())
     counted = staged(counted, "rule-counts")
-    strata = max(1, counted.select("stratum").distinct().count())
-    allowed = false_rejections / len(RULES)
+    strata = max(1, counted.where("quality is not null").select("stratum").distinct().count())
 
     def certify(rows: pd.DataFrame) -> pd.DataFrame:
-        chance = (1 - confidence) / (len(RULES) * strata)
-        cutoffs = {}
-        for rule in RULES:
-            counts = np.zeros((2, len(CUTOFFS) + 1), dtype=np.int64)
-            own = rows[rows["rule"] == rule]
-            np.add.at(counts, (own["quality"].to_numpy(int), own["level"].to_numpy(int)),
-                      own["count"].to_numpy())
-            cutoffs[rule] = [choose_cutoff(counts[1], counts[0], allowed, chance)]
-        return pd.DataFrame({"stratum": [rows["stratum"].iloc[0]]} | cutoffs)
+        good, bad, unlabelled = (np.where(chosen, rows["count"], 0) for chosen in
+                                 (rows["quality"] == 1, rows["quality"] == 0, rows["quality"].isna()))
+        sets, exceeded = stricter_sets(rows[list(RULES)].to_numpy(int), bad, unlabelled)
+        good, bad = (np.bincount(exceeded, n, len(sets) + 1) for n in (good, bad))
+        best = choose_cutoff(good, bad, false_rejections, (1 - confidence) / strata, sets)
+        return pd.DataFrame([(rows["stratum"].iloc[0], *(best or [None] * len(RULES)))], columns=["stratum", *RULES])
 
     return (counted.groupBy("stratum").applyInPandas(
         certify, "stratum string, " + ", ".join(f"{r} double" for r in RULES)))

@@ -63,6 +63,21 @@ def test_rules_drop_marked_up_junk_and_keep_prose(spark, documents, odd_texts):
     assert found[9000].base_failed and found[9000].n_words == 0
 
 
+def test_two_hundred_good_documents_are_enough_for_each_language(spark, documents):
+    rows, labels = [], []
+    for at, lang in enumerate(["en", "de", "fr", "es"]):
+        for i in range(240):
+            words = [f"{lang}{i}x{k}" for k in range(40)]
+            if i >= 200:
+                words = [w + "###" for w in words] if i % 2 else [w.upper() + "!!" for w in words]
+            rows.append((1000 * at + i, "A Title " + " ".join(words), lang))
+            labels += [(1000 * at + i, int(i < 200))] if i < 220 else []
+    measured = measure(documents(rows).select("doc_id", "text", F.col("lang").alias("stratum")))
+    labels = spark.createDataFrame(labels, "doc_id bigint, quality int")
+    found = judge(measured, fit_cutoffs(measured, labels)).collect()
+    assert all(r.kept == (r.doc_id % 1000 < 200) for r in found)
+
+
 def test_without_labels_nothing_but_the_base_rules_rejects(spark, documents):
     measured = measure(documents([(1, "###$$$ " * 5 + " ".join(f"w{i}" for i in range(40)))])
                        .select("doc_id", "text", F.col("lang").alias("stratum")))
