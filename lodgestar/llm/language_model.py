@@ -107,43 +107,52 @@ class Model:
         return np.add.reduceat(chances, np.cumsum(lengths) - lengths) / np.log(10)
 
 
-def train_model(docs: DataFrame, tokenizer: str, least_texts: int = 400, one_in: int = 100) -> Model:
-    """Learn from about ``least_texts`` documents and one in ``one_in`` of the rest.
+def training_shards(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """All texts as vocabulary ids, in shards of about 400 texts: lengths, ids.
 
-    Documents are picked by a hash of their text, so the training set grows with
-    the corpus. It is split into shards of about 400 texts.
+    Documents are dealt out by doc_id and text, so copies of a text spread over all
+    shards. A shard is one row, which later steps read without another shuffle.
     """
-    total = docs.select("text").count()
-    wanted = least_texts + total // one_in
-    place = F.xxhash64("text", F.lit("training"))
-    sample = docs.where(F.pmod(place, F.lit(1_000_003)) <= min(1.0, wanted / max(total, 1)) * 1_000_003)
-    shards = wanted // SHARD_TEXTS + 1
+    shards = docs.select("text").count() // SHARD_TEXTS + 1
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = [subwords(text.lower().split(), tokenizer).astype("<u4").tobytes() for text in utf8_texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["shard", "ids"])
 
-    texts = staged(sample.select(F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard"), "text")
-                   .repartition(shards, "shard").mapInArrow(encode, "shard bigint, ids binary"), "training-ids")
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        held = sorted(rows["ids"])
+        return pd.DataFrame({"lengths": [[len(ids) // 4 for ids in held]], "ids": [b"".join(held)]})
+
+    dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"), "text")
+    return (dealt.mapInArrow(encode, "shard bigint, ids binary").repartition(min(shards, 8 + shards // 16), "shard")
+            .groupBy("shard").applyInPandas(join, "lengths array<int>, ids binary"))
+
+
+def train_model(docs: DataFrame, tokenizer: str) -> Model:
+    """Learn from all documents, shard by shard."""
+    texts = staged(training_shards(docs, tokenizer), "training-ids")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, n = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(ids.astype(np.int64)), pa.array(n)], names=["id", "n"])
+            for shard in batch.column(0):
+                ids, n = np.unique(np.frombuffer(shard.as_py(), "<u4"), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(ids.astype(np.int64)), pa.array(n)], names=["id", "n"])
 
     frequencies = np.zeros(word_encoder(tokenizer).end + 1)
     for row in texts.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n")).collect():
         frequencies[row[0]] = row[1]
-    model = Model(frequencies)
+    model, shards = Model(frequencies), texts.count()
     for number, rates in enumerate(ROUNDS):
         weights, output = _pack(model.weights), model.output
 
-        def improve(rows: pd.DataFrame) -> pd.DataFrame:
-            held = [np.frombuffer(ids, "<u4") for ids in sorted(rows["ids"])]
-            ids, lengths = np.concatenate(held), np.array([len(t) for t in held])
-            better = attention.train(_unpack(weights), output[ids], lengths, rates, number)
-            return pd.DataFrame({"texts": [len(held)], "weights": [_pack(better)]})
+        def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for lengths, ids in zip(*batch.columns):
+                    lengths, ids = np.array(lengths.as_py()), np.frombuffer(ids.as_py(), "<u4")
+                    better = attention.train(_unpack(weights), output[ids], lengths, rates, number)
+                    yield pa.RecordBatch.from_arrays([pa.array([len(lengths)]), pa.array([_pack(better)])],
+                                                     names=["texts", "weights"])
 
         def average(rows: pd.DataFrame) -> pd.DataFrame:
             total = sum(np.frombuffer(w, "<f4") * np.float32(n) for n, w in zip(rows["texts"], rows["weights"]))
@@ -151,7 +160,7 @@ def train_model(docs: DataFrame, tokenizer: str, least_texts: int = 400, one_in:
                                  "weights": [(total / rows["texts"].sum()).astype("<f4").tobytes()]})
 
         schema = "texts bigint, weights binary"
-        improved = texts.groupBy("shard").applyInPandas(improve, schema)
+        improved = texts.mapInArrow(improve, schema)
         # Averaged in groups first, so that no task gathers the weights of all shards.
         group = F.pmod(F.xxhash64("weights"), F.lit(int(shards ** 0.5) + 1))
         averaged = improved.groupBy(group).applyInPandas(average, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lodgestar.llm import attention
 from lodgestar.llm.jobs import language_model_scores
-from lodgestar.llm.language_model import score_texts
+from lodgestar.llm.language_model import score_texts, training_shards
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -47,6 +47,12 @@ def test_base_score_equals_the_definition(documents, odd_texts):
         assert math.isfinite(row.score) and row.score < 0
 
 
+def test_every_document_is_learned_and_copies_spread_over_shards(documents):
+    docs = documents([(i, "the same text" if i % 3 == 0 else f"text {i}") for i in range(3000)])
+    sizes = [len(r.lengths) for r in training_shards(docs, VOCABULARY).collect()]
+    assert sum(sizes) == 3000 and len(sizes) == 8 and max(sizes) < 500
+
+
 def test_nothing_to_learn_from(documents):
     docs = documents([(1, "a b"), (None, None)])
     found = score_texts(docs.withColumn("learned", F.lit(False)), VOCABULARY).collect()
