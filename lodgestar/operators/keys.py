@@ -19,7 +19,7 @@ partitions and positions, which saves the second evaluation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgestar.session import shuffle_partitions
@@ -28,6 +28,24 @@ _PID = "__key_partition"
 _POS = "__key_position"
 
 
+def _numbered(tagged: DataFrame, key: str, start: int) -> DataFrame:
+    """Turn partition and position into start+1 .. start+n."""
+    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        _PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    keyed = tagged.join(F.broadcast(offsets), _PID)
+    return keyed.withColumn(
+        key, (F.lit(start) + F.col("__offset") + F.col(_POS) + F.lit(1)).cast("long")
+    ).drop(_PID, _POS, "__offset")
+
+
+def _tagged(placed: DataFrame) -> DataFrame:
+    return (placed.withColumn(_PID, F.spark_partition_id())
+            .withColumn(_POS, F.monotonically_increasing_id()
+                        - F.shiftleft(F.col(_PID).cast("long"), 33)))
+
+
 def dense_keys(df: DataFrame, key: str, order_cols: list[str], start: int = 0,
                stage_at: str | None = None) -> DataFrame:
     """Add ``key`` numbering the rows start+1 .. start+n, each once.
@@ -36,19 +54,26 @@ def dense_keys(df: DataFrame, key: str, order_cols: list[str], start: int = 0,
     and both the row counts and the result are read from that copy.
     """
     spark = df.sparkSession
-    placed = (df.repartition(shuffle_partitions(spark), F.xxhash64(*order_cols))
-              .sortWithinPartitions(*order_cols))
-    tagged = (placed.withColumn(_PID, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id()
-                          - F.shiftleft(F.col(_PID).cast("long"), 33)))
+    tagged = _tagged(df.repartition(shuffle_partitions(spark), F.xxhash64(*order_cols))
+                     .sortWithinPartitions(*order_cols))
     if stage_at:
         tagged.write.parquet(stage_at)
         tagged = spark.read.schema(tagged.schema).parquet(stage_at)
-    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    keyed = tagged.join(F.broadcast(offsets), _PID)
-    return keyed.withColumn(
-        key, (F.lit(start) + F.col("__offset") + F.col(_POS) + F.lit(1)).cast("long")
-    ).drop(_PID, _POS, "__offset")
+    return _numbered(tagged, key, start)
+
+
+def ordered_keys(df: DataFrame, key: str, order: list[str | Column], stage_at: str,
+                 start: int = 0) -> DataFrame:
+    """Add ``key`` numbering the rows start+1 .. start+n in the given order.
+
+    The rows are dealt out by ranges of the order, so the numbers do not depend on
+    the number of partitions; rows equal in all of ``order`` take neighbouring
+    numbers. Ranges are cut from samples and may differ between evaluations,
+    therefore the placed rows are written to ``stage_at``, a path that does not
+    exist yet, and numbered from there.
+    """
+    spark = df.sparkSession
+    tagged = _tagged(df.repartitionByRange(shuffle_partitions(spark), *order)
+                     .sortWithinPartitions(*order))
+    tagged.write.parquet(stage_at)
+    return _numbered(spark.read.schema(tagged.schema).parquet(stage_at), key, start)
