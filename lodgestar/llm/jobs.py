@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgestar.llm import (language_model, line_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules,
+from lodgestar.llm import (importance, language_model, line_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules,
                            secret_scan, vector_search)
 from lodgestar.llm.tables import read_table, staged
 
@@ -89,3 +89,10 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = language_model.score_texts(docs, default_tokenizer())
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and the rank of the tenth that is drawn by it."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = importance.resampled(docs, read_table(spark, root, "benchmark"), share=10)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
