@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgestar.llm import (importance, language_model, line_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules,
-                           secret_scan, vector_search)
+from lodgestar.llm import (importance, language_model, line_dedup, minhash_dedup, mixing, near_dedup, packing,
+                           quality_classifier, quality_rules, secret_scan, vector_search)
 from lodgestar.llm.tables import read_table, staged
 
 
@@ -96,3 +96,9 @@ def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     found = importance.resampled(docs, read_table(spark, root, "benchmark"), share=10)
     return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_sharing_shingles(spark: SparkSession, root: str) -> DataFrame:
+    """The group of documents with 80% equal shingles that each document belongs to, and whether it is kept."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return minhash_dedup.near_duplicates(docs).select("doc_id", "n_shingles", "component_id", "kept")
