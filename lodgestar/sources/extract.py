@@ -8,14 +8,13 @@ inference pass runs over the data.
 
 from __future__ import annotations
 
-from functools import reduce
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgestar.functions.text import null_sentinel_to_null, text_to_count
+from lodgestar.sources.csv_files import MALFORMED, read_csv_files
+from lodgestar.sources.warehouse import write_table
 
 # Declared schema of one extract line, in file order.
 EXTRACT_COLUMNS = [
@@ -61,9 +60,11 @@ EXTRACT_NAMES = [n for n, _ in EXTRACT_COLUMNS]
 LINE_KEY = ["extract_file", "source_line"]
 
 
-def conform(df: DataFrame) -> DataFrame:
+def conform(df: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Select the extract columns by name and cast them to the declared types.
 
+    Columns named in ``keep`` follow as they are.
+
     Casting uses try_cast so that an unreadable number becomes null instead of
     failing the run.
     """
@@ -77,17 +78,7 @@ def conform(df: DataFrame) -> DataFrame:
             cols.append(c.alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
-    return df.select(*cols)
-
-
-def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The CSV files under a path, grouped by their header lines."""
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"))
-    headers = (lines.where("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
-               .groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header"))
-    return [[unquote(file) for file in row.files] for row in headers.collect()]
+    return df.select(*cols, *keep)
 
 
 def read_extract(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -96,18 +87,11 @@ def read_extract(spark: SparkSession, path: str, fmt: str = "parquet",
 
     For Parquet written with the declared types, ``declared`` hands the schema
     to the reader (no inference job); set it off for files whose physical
-    types differ, which are then cast by name. CSV files read an empty field
-    as null unless they mark nulls with ``null_marker`` (then an empty quoted
-    field stays an empty string, as in a country of '').
+    types differ, which are then cast by name. CSV files are read as
+    ``read_csv_files`` describes, each by its own header.
     """
     if fmt == "csv":
-        # Header names drive the mapping; all values arrive as text and are
-        # cast once, so no inference pass runs over the files.
-        reader = spark.read.option("header", True)
-        if null_marker is not None:
-            reader = reader.option("nullValue", null_marker)
-        parts = [conform(reader.csv(files)) for files in files_by_header(spark, path)]
-        return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], EXTRACT_SCHEMA)
+        return conform(read_csv_files(spark, path, null_marker))
     if declared:
         return conform(spark.read.schema(EXTRACT_SCHEMA).parquet(path))
     return conform(spark.read.parquet(path))
@@ -127,6 +111,31 @@ def stage_extract(extract: DataFrame) -> DataFrame:
     })
 
 
+class StagingError(RuntimeError):
+    """Delivered files do not arrive whole in the staging table."""
+
+
+def stage_csv_files(spark: SparkSession, path: str, staging_path: str,
+                    null_marker: str | None = None) -> DataFrame:
+    """Write the CSV files of a folder as one typed staging table and read it back.
+
+    Every file is read by its own header. Staging fails, before the table is
+    used, if a record has more or fewer values than its header names or if the
+    table holds another number of rows than the files.
+    """
+    records = read_csv_files(spark, path, null_marker)
+    delivered = records.drop(MALFORMED).count()
+    write_table(stage_extract(conform(records, keep=[MALFORMED])), staging_path)
+    staged = spark.read.parquet(staging_path)
+    written, malformed = staged.agg(F.count("*"), F.count(MALFORMED)).first()
+    if malformed:
+        example = staged.where(F.col(MALFORMED).isNotNull()).first()[MALFORMED]
+        raise StagingError(f"{malformed} of {delivered} records do not fit their header, such as: {example[:200]}")
+    if written != delivered:
+        raise StagingError(f"{written} rows staged of {delivered} records delivered")
+    return staged.drop(MALFORMED)
+
+
 def staging_row_count(extract: DataFrame) -> DataFrame:
     """Number of extract rows, repeated lines counted each time."""
     return extract.agg(F.count(F.lit(1)).cast("long").alias("staging_rows"))
