@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgestar.plans import (analytics, checks, dimensions, estimates, facts, graph, profile,
-                             forecast, incremental, occupancy, refresh, reports, risk)
+                             forecast, incremental, occupancy, refresh, repair, reports, risk)
 from lodgestar.session import new_work_dir
 from lodgestar.sources import extract as extract_source
 from lodgestar.sources.extract import read_extract
-from lodgestar.sources.warehouse import read_star, read_table, write_table
+from lodgestar.sources.warehouse import FACT_KEY, FOREIGN_KEYS, read_star, read_table, write_table
 
 EXTRACT_FILE = "bookings.parquet"
 
@@ -138,6 +138,16 @@ def load_reconciliation(spark, root):
 
 
 
+def repair_duplicate_dimensions(spark, root):
+    """Merge duplicate dimension rows into new tables; returns every fact's keys."""
+    repaired = repair.repair_duplicate_dimensions(spark, _star(spark, root), new_work_dir(spark, "repaired"))
+    return repaired.fact.select(FACT_KEY, *FOREIGN_KEYS)
+
+
+def lookup_fanout_audit(spark, root):
+    return checks.lookup_fanout_audit(extract_at(spark, root), _star(spark, root))
+
+
 # Relationship analysis on the booking graph.
 
 def graph_vertices(spark, root): return graph.graph_vertices(_star(spark, root))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.text import group_key
+from lodgestar.plans.dimensions import SPECS, lookup_columns, lookup_frame
 from lodgestar.sources.warehouse import (DIMENSIONS, FACT_COLUMNS, FOREIGN_KEYS, TABLE_SCHEMAS,
                                          TEXT_LIMITS, Star)
 
@@ -128,3 +129,31 @@ def lookup_coverage(extract: DataFrame, dim_hotel: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("__dims").isNull(), F.col("__rows"))), F.lit(0))
         .cast("long").alias("unmatched_rows"))
 
+
+def lookup_fanout_audit(extract: DataFrame, star: Star) -> DataFrame:
+    """Extract rows that each dimension lookup would lose or multiply in a fact load.
+
+    One row per lookup and one, 'all', for a load that joins the seven dimensions.
+    Dimension rows are counted per set of lookup attributes, so every extract row
+    meets at most one count per dimension: a fan-out is a product of counts and its
+    rows are never made.
+    """
+    small_first = sorted(DIMENSIONS, key=lambda pair: pair[0] in ("dim_guest", "dim_date"))
+    names = [table.removeprefix("dim_") for table, _ in small_first]
+    looked_up = {}
+    for table, _ in small_first:
+        looked_up |= lookup_columns(SPECS[table], f"{table}_")
+    rows = extract.select(*[value.alias(name) for name, value in looked_up.items()])
+    for (table, _), name in zip(small_first, names):
+        keys = [f"{table}_{i}" for i in range(len(SPECS[table].attributes))]
+        counts = (lookup_frame(star.table(table), SPECS[table], f"{table}_").dropna(subset=keys)
+                  .groupBy(*keys).agg(F.count("*").alias(name)))
+        rows = rows.join(counts, keys, "left").drop(*keys).withColumn(name, F.coalesce(name, F.lit(0)))
+    rows = rows.withColumn("all", reduce(lambda a, b: a * b, [F.col(name) for name in names]))
+    results = []
+    for name in [*names, "all"]:
+        n = F.col(name)
+        results.append(F.struct(F.lit(name).alias("lookup"), F.coalesce(F.sum(n), F.lit(0)).alias("matched_rows"),
+                                F.count_if(n == 0).alias("unmatched_rows"), F.count_if(n > 1).alias("multiplied_rows"),
+                                F.coalesce(F.sum(F.when(n > 1, n - 1)), F.lit(0)).alias("extra_rows")))
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
