@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgestar.plans import (analytics, checks, dimensions, estimates, facts, graph, profile,
-                             forecast, incremental, occupancy, refresh, repair, reports, risk)
+                             forecast, incremental, occupancy, refresh, relationships, repair, reports, risk)
 from lodgestar.session import new_work_dir
 from lodgestar.sources import extract as extract_source
 from lodgestar.sources.extract import read_extract
@@ -153,6 +153,9 @@ def lookup_fanout_audit(spark, root):
 def graph_vertices(spark, root): return graph.graph_vertices(_star(spark, root))
 def graph_edges(spark, root): return graph.graph_edges(_star(spark, root))
 def graph_match(spark, root): return graph.graph_match(_star(spark, root))
+def graph_relationship_answers(spark, root):
+    """Seven relationship questions, answered in a stored graph and confirmed in the star tables."""
+    return relationships.graph_relationship_answers(spark, _star(spark, root), new_work_dir(spark, "graph"))
 def guest_segment_components(spark, root):
     return graph.guest_segment_components(_star(spark, root))
 def relationship_pagerank(spark, root):
