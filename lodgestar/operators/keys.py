@@ -1,20 +1,13 @@
 """Dense, repeatable surrogate keys without a single-partition window.
 
-A global ``row_number()`` moves every row into one task. Instead each row gets
-its position inside its partition (``monotonically_increasing_id`` holds it in
-the low 33 bits) and the partition's offset, the running total of the row
-counts of earlier partitions. The offsets come from a one-row-per-partition
-aggregate, so the only extra data movement is a table as long as the number of
-partitions.
-
-The row counts and the numbering are two evaluations of the same frame, so both
-must see identical partitions. The rows are therefore shuffled into a fixed
-number of partitions by a hash *expression* of the order columns and sorted on
-them (ties are then identical rows). Such a shuffle is neither dropped as
-redundant when the input is already partitioned by the same columns nor resized
-by adaptive execution, so every evaluation, and every rerun, cuts the rows the
-same way however the input was split. Large inputs are written once with their
-partitions and positions, which saves the second evaluation.
+A global ``row_number()`` moves every row into one task. ``dense_keys`` deals the
+rows into a fixed number of buckets by a hash of their order columns, numbers each
+bucket by itself and adds the running total of the earlier buckets' sizes. The only
+extra data is a table with one row per bucket. As the buckets follow from the rows
+alone, the keys do not depend on how the input was split, on the number of shuffle
+partitions or on what adaptive execution makes of them.
+
+``ordered_keys`` numbers rows in their overall order instead, by ranges.
 """
 
 from __future__ import annotations
@@ -28,38 +21,33 @@ _PID = "__key_partition"
 _POS = "__key_position"
 
 
-def _numbered(tagged: DataFrame, key: str, start: int) -> DataFrame:
-    """Turn partition and position into start+1 .. start+n."""
-    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    keyed = tagged.join(F.broadcast(offsets), _PID)
-    return keyed.withColumn(
-        key, (F.lit(start) + F.col("__offset") + F.col(_POS) + F.lit(1)).cast("long")
-    ).drop(_PID, _POS, "__offset")
+# Few enough to send their sizes to every task, enough to keep a bucket of a hundred billion rows small.
+BUCKETS = 1 << 16
+_BUCKET = "__key_bucket"
 
 
-def _tagged(placed: DataFrame) -> DataFrame:
-    return (placed.withColumn(_PID, F.spark_partition_id())
-            .withColumn(_POS, F.monotonically_increasing_id()
-                        - F.shiftleft(F.col(_PID).cast("long"), 33)))
+def _running_total(sizes: DataFrame, by: str) -> DataFrame:
+    """Replace the row count ``__n`` of each part by that of all parts before it."""
+    before = Window.orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(sizes.select(by, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")))
 
 
 def dense_keys(df: DataFrame, key: str, order_cols: list[str], start: int = 0,
                stage_at: str | None = None) -> DataFrame:
     """Add ``key`` numbering the rows start+1 .. start+n, each once.
 
-    With ``stage_at``, a path that does not exist yet, the rows are written there
-    and both the row counts and the result are read from that copy.
+    The rows are evaluated twice, once to count them. With ``stage_at``, a path that
+    does not exist yet, they are written there first and read back for both.
     """
-    spark = df.sparkSession
-    tagged = _tagged(df.repartition(shuffle_partitions(spark), F.xxhash64(*order_cols))
-                     .sortWithinPartitions(*order_cols))
     if stage_at:
-        tagged.write.parquet(stage_at)
-        tagged = spark.read.schema(tagged.schema).parquet(stage_at)
-    return _numbered(tagged, key, start)
+        df.write.parquet(stage_at)
+        df = df.sparkSession.read.schema(df.schema).parquet(stage_at)
+    dealt = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*order_cols), F.lit(BUCKETS)))
+    sizes = dealt.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__n"))
+    position = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order_cols))
+    return (dealt.withColumn(_POS, position).join(_running_total(sizes, _BUCKET), _BUCKET)
+            .withColumn(key, (F.lit(start) + F.col("__offset") + F.col(_POS)).cast("long"))
+            .drop(_BUCKET, _POS, "__offset"))
 
 
 def ordered_keys(df: DataFrame, key: str, order: list[str | Column], stage_at: str,
@@ -73,7 +61,12 @@ def ordered_keys(df: DataFrame, key: str, order: list[str | Column], stage_at: s
     exist yet, and numbered from there.
     """
     spark = df.sparkSession
-    tagged = _tagged(df.repartitionByRange(shuffle_partitions(spark), *order)
-                     .sortWithinPartitions(*order))
-    tagged.write.parquet(stage_at)
-    return _numbered(spark.read.schema(tagged.schema).parquet(stage_at), key, start)
+    placed = (df.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+              .withColumn(_PID, F.spark_partition_id())
+              .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)))
+    placed.write.parquet(stage_at)
+    placed = spark.read.schema(placed.schema).parquet(stage_at)
+    sizes = placed.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
+    return (placed.join(_running_total(sizes, _PID), _PID)
+            .withColumn(key, (F.lit(start) + F.col("__offset") + F.col(_POS) + F.lit(1)).cast("long"))
+            .drop(_PID, _POS, "__offset"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.functions.text import group_key
@@ -59,42 +59,46 @@ def _natural_columns(name: str) -> list:
             expr = F.coalesce(expr, F.lit(""))
         if c in text:
             expr = group_key(expr)
-        out.append(expr.alias(c))
+        out.append(expr)
     return out
 
 
-def _duplicate_rows(df: DataFrame, cols: list) -> DataFrame:
-    """Rows equal to another row on ``cols`` (nulls equal), as one count."""
-    projected = df.select(*cols)
-    names = projected.columns
-    groups = projected.groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
-    return groups.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))
-                      .cast("long").alias("violations"))
+def _fingerprint(columns: list) -> list:
+    """96 bits that stand for the values of some columns, nulls included."""
+    parts = [*columns, *[c.isNull() for c in columns]]
+    return [F.xxhash64(*parts), F.hash(*parts)]
 
 
 def constraint_audit(star: Star, prefix: str = "dw_") -> DataFrame:
     """Violations per table of: null key, duplicate key, duplicate natural
-    attributes (case and trailing spaces ignored) and over-long text."""
-    rows = []
+    attributes (case and trailing spaces ignored) and over-long text.
+
+    Every table is read once: each row reports, per rule, a fingerprint of what must
+    be unique or the mere fact that it breaks the rule, and equal reports are counted.
+    """
+    rules = ["key_null", "too_long", "key_duplicate", "natural_duplicate"]
+    reports = []
     for name, df in star.tables():
-        key = TABLE_SCHEMAS[name][0][0]
-        table = F.lit(prefix + name).alias("table_name")
-        limits = TEXT_LIMITS[name]
-        too_long = (F.count_if(reduce(lambda a, b: a | b,
-                                      [F.coalesce(F.length(c) > n, F.lit(False))
-                                       for c, n in limits.items()]))
-                    if limits else F.lit(0))
-        simple = df.agg(F.count_if(F.col(key).isNull()).cast("long").alias("key_null"),
-                        too_long.cast("long").alias("too_long"))
-        rows.append(simple.select(table, F.lit("key_null").alias("rule"),
-                                  F.col("key_null").alias("violations")))
-        rows.append(simple.select(table, F.lit("too_long").alias("rule"),
-                                  F.col("too_long").alias("violations")))
-        key_dups = _duplicate_rows(df.where(F.col(key).isNotNull()), [key])
-        rows.append(key_dups.select(table, F.lit("key_duplicate").alias("rule"), "violations"))
-        nat = _duplicate_rows(df, _natural_columns(name))
-        rows.append(nat.select(table, F.lit("natural_duplicate").alias("rule"), "violations"))
-    return _union(rows)
+        key = F.col(TABLE_SCHEMAS[name][0][0])
+        too_long = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > n, F.lit(False))
+                                               for c, n in TEXT_LIMITS[name].items()], F.lit(False))
+        nothing = [F.lit(0).cast("bigint"), F.lit(0)]
+
+        def report(rule: str, marks: list) -> Column:
+            return F.struct(F.lit(rule).alias("rule"), marks[0].alias("mark"), marks[1].alias("check"))
+
+        made = F.array_compact(F.array(
+            F.when(key.isNull(), report("key_null", nothing)), F.when(too_long, report("too_long", nothing)),
+            F.when(key.isNotNull(), report("key_duplicate", _fingerprint([key]))),
+            report("natural_duplicate", _fingerprint(_natural_columns(name)))))
+        reports.append(df.select(F.lit(prefix + name).alias("table_name"), F.inline(made)))
+    counted = _union(reports).groupBy("table_name", "rule", "mark", "check").agg(F.count(F.lit(1)).alias("n"))
+    broken = F.when(F.col("rule").isin("key_null", "too_long") | (F.col("n") > 1), F.col("n"))
+    found = counted.groupBy("table_name", "rule").agg(F.sum(broken).alias("violations"))
+    every = star.fact.sparkSession.createDataFrame(
+        [(prefix + name, rule) for name, _ in star.tables() for rule in rules], "table_name string, rule string")
+    return (F.broadcast(every).join(found, ["table_name", "rule"], "left")
+            .select("table_name", "rule", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
 
 
 def sample_rows(star: Star, n: int = 20) -> DataFrame:

@@ -58,10 +58,12 @@ def read_run(spark: SparkSession, run_dir: str) -> Star:
 
 
 def build_run(spark: SparkSession, extract: DataFrame, run_dir: str) -> Star:
-    """Write the seven dimensions, then the fact and its rejects, into run_dir."""
-    dims = write_dimensions(spark, extract, run_dir)
-    write_table(fact_booking(extract, dims), _path(run_dir, FACT))
-    write_table(reject_bookings(extract), _path(run_dir, REJECTS))
+    """Write the seven dimensions, then the fact, into run_dir, and the rejects meanwhile."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        rejects = pool.submit(lambda: write_table(reject_bookings(extract), _path(run_dir, REJECTS)))
+        dims = write_dimensions(spark, extract, run_dir)
+        write_table(fact_booking(extract, dims), _path(run_dir, FACT))
+        rejects.result()
     return read_run(spark, run_dir)
 
 

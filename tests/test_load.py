@@ -290,3 +290,34 @@ def test_capped_append(spark, tmp_path):
     assert ids == list(range(top + 1, top + 1 + min(100, candidates)))
     after = spark.read.parquet(fact_path).where(F.col("booking_id") <= top)
     assert sorted(map(tuple, after.collect())) == sorted(map(tuple, before))
+
+
+def test_keys_do_not_depend_on_shuffle_partitions(spark):
+    extract = _extract(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    try:
+        for partitions in ("3", "40"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append([sorted(map(str, dimensions.build_dimension(extract.repartition(int(partitions)), spec).collect()))
+                          for spec in (dimensions.GUEST, dimensions.DATE)])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
+def test_capped_load_stops_when_full_and_finds_all_when_scarce(spark, monkeypatch):
+    extract, star = _extract(spark), read_star(spark, data_dir("odd"))
+    dims = {name: star.dimension(name) for name, _ in DIMENSIONS}
+    resolved = []
+    plain = facts.capped_candidates
+    monkeypatch.setattr(facts, "capped_candidates", lambda part, d: resolved.append(1) or plain(part, d))
+    everything = plain(extract, dims)
+    total = everything.count()
+    found = facts.capped_fact_load(extract, dims, 100, cap=total + 5)
+    assert len(resolved) == len(facts.SLICES) and found.count() == total
+    assert found.drop("booking_id").exceptAll(everything).isEmpty()
+    assert sorted(r.booking_id for r in found.select("booking_id").collect()) == list(range(101, 101 + total))
+    resolved.clear()
+    assert facts.capped_fact_load(extract, dims, 0, cap=1).count() == 1
+    assert len(resolved) < len(facts.SLICES)
