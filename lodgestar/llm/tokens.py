@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from functools import lru_cache
 
@@ -13,6 +14,8 @@ from tokenizers import Tokenizer
 # How the vocabulary's own pre-tokenizer splits a text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 300_000
+# The fast splitter fails on far longer runs of white space than this.
+LONG_BLANK = re.compile(r"\s{50000}")
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -27,8 +30,8 @@ class WordEncoder:
 
     A word with one space in front of it is split and merged independently of its
     neighbours, so its ids are looked up after the first time. Texts with other
-    white space around a space are encoded whole, and texts that hold the string
-    of a special token go through ``tokenizers`` itself.
+    white space around a space are encoded whole. Texts that hold the string of a
+    special token or a very long run of white space go through ``tokenizers`` itself.
     """
 
     def __init__(self, path: str):
@@ -52,7 +55,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as unsigned 32-bit integers in the machine's (little-endian) order."""
-        if any(token in text for token in self.special):
+        if any(token in text for token in self.special) or len(text) > 50_000 and LONG_BLANK.search(text):
             return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
         first, *words = text.split(" ")
         if first[-1:].isspace():

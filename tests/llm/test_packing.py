@@ -20,7 +20,8 @@ def ids(text):
 
 def test_ids_equal_those_of_the_tokenizer(odd_texts):
     encoder = word_encoder(VOCABULARY)
-    for text in [t or "" for t in odd_texts] + SPACED:
+    long = ["a" + blank * 1_300_000 + "b" for blank in (" ", "\n")]
+    for text in [t or "" for t in odd_texts] + SPACED + long:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids(text)
 
 
