@@ -12,6 +12,7 @@ with sorted keys and no spare white space, so equal messages are equal strings.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,21 +24,51 @@ from lodgestar.llm.tables import staged
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict,
          "array": list, "null": type(None)}
 ITEM = ["conv_id", "turn", "step", "item"]
+HALF_SURROGATE = re.compile("[\ud800-\udfff]")
+# Strings are matched as a whole, so that brackets within them do not count.
+BRACKETS = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{}]', re.DOTALL)
+
+
+# Deeper arguments than this count as unreadable.
+DEEPEST = 100
 
 
 def canonical(value) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no spare white space; half surrogates stay escaped."""
+    line = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return HALF_SURROGATE.sub(lambda half: f"\\u{ord(half[0]):04x}", line)
+
+
+def _no_number(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def read_arguments(text: str | None):
+    """The value of some JSON text; ValueError if it is none, not a number or nested too deeply."""
+    depth = deepest = 0
+    for bracket in BRACKETS.findall(text or ""):
+        depth += 1 if bracket in "[{" else -1 if bracket in "]}" else 0
+        deepest = max(deepest, depth)
+    if deepest > DEEPEST:
+        raise ValueError("nested too deeply")
+    value = json.loads(text or "", parse_constant=_no_number)
+    canonical(value)
+    return value
+
+
+def _is_of(value, kind: str) -> bool:
+    return isinstance(value, TYPES.get(kind, object)) and isinstance(value, bool) <= (kind not in ("integer", "number"))
 
 
 def fits_schema(value, schema: dict) -> bool:
     """Whether a value meets a JSON schema's type, enum, required, properties and items.
 
-    A reference to another call's result fits anywhere.
+    ``type`` may name one type or list several; one that is not known fits anything. A reference to another call's result fits anywhere.
     """
     if isinstance(value, dict) and set(value) == {"$result"}:
         return True
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) != (kind == "boolean")):
+    kinds = schema.get("type", [])
+    if kinds and not any(_is_of(value, kind) for kind in ([kinds] if isinstance(kinds, str) else kinds)):
         return False
     if "enum" in schema and value not in schema["enum"]:
         return False
@@ -152,7 +183,7 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         if not row.called:
             return "no_id" if row.call_id is None else "no_call", canonical({"role": "tool", "id": row.call_id, "content": row.text})
         try:
-            arguments, readable = json.loads(row.arguments or ""), True
+            arguments, readable = read_arguments(row.arguments), True
         except ValueError:
             arguments, readable = row.arguments, False
         status = ("no_id" if row.call_id is None else "circular" if row.circular else "unknown_tool" if row.name not in schemas

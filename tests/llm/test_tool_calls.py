@@ -60,3 +60,21 @@ def test_schema_rules():
     assert fits_schema({"a": 1}, TOOLS["add"]) and not fits_schema({"a": True}, TOOLS["add"])
     assert not fits_schema({"b": []}, TOOLS["add"]) and not fits_schema({"a": 1, "b": ["x"]}, TOOLS["add"])
     assert not fits_schema("red", {"enum": ["blue"]}) and not fits_schema({"z": 1}, {"additionalProperties": False})
+
+
+def test_odd_arguments_have_a_defined_result(spark):
+    deep = '{"a":' + "[" * 100_000 + "]" * 100_000 + "}"
+    odd = {"half": '{"a": 1, "b": [], "c": "\\ud83d"}', "deep": deep, "nan": '{"a": NaN}', "infinite": '{"a": 1e999}',
+           "brackets": json.dumps({"a": 1, "b": [], "c": "[" * 500 + '"'}), "none": None}
+    rows = [(1, 0, "assistant", None, [(name, "add", text) for name, text in odd.items()], None)]
+    found = {r.call_id: r for r in lines(spark, rows)}
+    assert {name: r.status for name, r in found.items()} == {
+        "half": "unanswered", "deep": "bad_arguments", "nan": "bad_arguments", "infinite": "bad_arguments",
+        "brackets": "unanswered", "none": "bad_arguments"}
+    assert json.loads(found["half"].line)["arguments"]["c"] == "\ud83d" and json.loads(found["deep"].line)["arguments"] == deep
+    assert "NaN" not in json.dumps(json.loads(found["infinite"].line)["arguments"])
+
+
+def test_a_schema_may_list_types():
+    assert fits_schema(None, {"type": ["string", "null"]}) and not fits_schema(1, {"type": ["string", "null"]})
+    assert fits_schema(True, {"type": ["integer", "boolean"]}) and not fits_schema(True, {"type": ["integer", "number"]})
