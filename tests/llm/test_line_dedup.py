@@ -1,6 +1,8 @@
+import random
+
 from pyspark.sql import functions as F
 
-from lodgestar.llm.line_dedup import cut_lines, remove_repeated_passages
+from lodgestar.llm.line_dedup import line_chunks, remove_repeated_passages, repeated_passages
 
 
 def sentence(name, words=10):
@@ -11,11 +13,65 @@ def cleaned(docs):
     return {r.doc.doc_id: r for r in remove_repeated_passages(docs).collect()}
 
 
-def test_lines_in_front_do_not_move_later_cuts():
-    lines = [sentence(f"s{i}_") for i in range(60)]
-    plain = {h for _, _, h in cut_lines("\n".join(lines).encode())}
-    moved = {h for _, _, h in cut_lines("\n".join(["new line here", *lines]).encode())}
-    assert len(plain - moved) <= 2 and len(plain) > 10
+def chunks_of(text):
+    lines = text.encode().split(b"\n")
+    return line_chunks(lines, [len(line.split()) for line in lines])
+
+
+def test_lines_in_front_do_not_move_later_boundaries():
+    lines = [sentence(f"s{i}_", 3) for i in range(200)]
+    plain = {h for _, _, h in chunks_of("\n".join(lines))}
+    moved = {h for _, _, h in chunks_of("\n".join(["a new line", *lines]))}
+    assert len(plain - moved) <= 2 and 100 < len(plain) < 180
+
+
+def test_every_passage_holds_a_whole_chunk():
+    rng = random.Random(4)
+    for _ in range(500):
+        passage, words = [], 0
+        while words < 50:
+            passage.append(sentence(f"p{rng.random()}", rng.choice([0, 1, 3, 7, 7, 7, 12])))
+            words += len(passage[-1].split())
+        around = [[sentence(f"o{rng.random()}", rng.choice([0, 2, 5, 30])) for _ in range(3)] for _ in range(4)]
+        one, two = ({h for _, _, h in chunks_of("\n".join([*a, *passage, *b]))} for a, b in (around[:2], around[2:]))
+        assert one & two
+
+
+def plain_removal(texts, passage_words=50):
+    """Lines to remove, by comparing all runs of lines of all documents."""
+    split = {i: t.split("\n") for i, t in texts.items()}
+    seen, gone = {}, {i: set() for i in texts}
+    for i in sorted(texts):
+        for start in range(len(split[i])):
+            for end in range(start + 1, len(split[i]) + 1):
+                run = split[i][start:end]
+                if run[0].split() and run[-1].split() and sum(len(line.split()) for line in run) >= passage_words:
+                    if seen.setdefault("\n".join(run), i) < i:
+                        gone[i].update(range(start, end))
+    return {i: [line for k, line in enumerate(lines) if k not in gone[i] and line.split()] for i, lines in split.items()}
+
+
+def test_what_goes_equals_a_comparison_of_all_runs(documents):
+    rng = random.Random(9)
+    pool = [sentence(f"l{i}_", rng.choice([1, 2, 4, 7, 9, 20, 55])) for i in range(60)]
+    texts = {}
+    for i in range(60):
+        parts = []
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(50)
+            parts += pool[at:at + rng.randint(1, 9)] + [sentence(f"own{i}_{rng.random()}", rng.choice([0, 3, 9]))]
+        texts[i] = "\n".join(dict.fromkeys(parts))
+    found = cleaned(documents(list(texts.items())))
+    assert {i: [line for line in r.clean_text.split("\n") if line.split()] for i, r in found.items()} == plain_removal(texts)
+
+
+def test_rows_delivered_many_times_cost_no_more_than_their_number(spark, documents):
+    text = "\n".join(sentence(f"r{i}_") for i in range(10))
+    sizes = []
+    for copies in (1, 200):
+        docs = documents([(1, text)] * copies + [(2, text)]).withColumn("row_key", F.xxhash64("doc_id"))
+        sizes.append(repeated_passages(docs).count())
+    assert 0 < sizes[1] <= 200 * sizes[0]
 
 
 def test_shared_passages_stay_once(documents):
