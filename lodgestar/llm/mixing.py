@@ -5,7 +5,8 @@ length. Every source gets as many block slots as its target asks for; slots walk
 through the blocks in a pseudorandom order, a new one for each pass, and a join
 by block index turns them into spans of documents. Each slot draws its output
 shard at random, so the counts of a source over the shards are multinomial while
-its total stays exactly at the target. DataFrame functions do all the work.
+its total stays exactly at the target, and the mixed documents are written shard by
+shard. DataFrame functions do all the work.
 """
 
 from __future__ import annotations
@@ -143,18 +144,21 @@ def taken_words(placed: DataFrame, spans: DataFrame) -> DataFrame:
             .withColumn("taken", F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(F.lit(0))))
 
 
-def mixed_documents(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The mix as documents with the columns of ``docs``.
+def mixed_documents(docs: DataFrame, spans: DataFrame, with_place: bool = False) -> DataFrame:
+    """The mix as documents with the columns of ``docs``, dealt out by output shard.
 
     A document taken whole appears with its text unchanged, once per pass. Where a
-    pass takes parts of it, every unbroken run of words becomes a row of its own.
+    pass takes parts of it, every unbroken run of words becomes a row of its own. A
+    row goes to the shard that its first block has drawn and stands there in the order
+    of the draws; written files keep that order. ``with_place`` appends shard and draw.
     ``n_chars``, if there, is set to the new length.
     """
     order = Window.partitionBy("row_key", "start", "pass").orderBy("first_word")
+    place = F.struct("first_word", "shard", "draw")
     runs = (spans.withColumn("run", F.col("first_word") - F.sum("words").over(order) + F.col("words"))
             .groupBy("row_key", "start", "pass", "size", "run")
-            .agg(F.min("first_word").alias("first_word"), F.sum("words").alias("words"))
-            .groupBy("row_key").agg(F.collect_list(F.struct("first_word", "words", "size")).alias("runs")))
+            .agg(F.min(place).alias("first"), F.sum("words").alias("words"))
+            .groupBy("row_key").agg(F.collect_list(F.struct("first.*", "words", "size")).alias("runs")))
     keyed = (docs.select(F.struct("*").alias("doc"), row_key("doc_id", "text", "source").alias("row_key"))
              .dropDuplicates(["row_key"]))
     rows = keyed.join(runs, "row_key").select("doc", F.explode("runs").alias("run"))
@@ -162,4 +166,9 @@ def mixed_documents(docs: DataFrame, spans: DataFrame) -> DataFrame:
     part = F.rtrim(F.array_join(F.slice(pieces, (F.col("run.first_word") + 1).cast("int"),
                                         F.col("run.words").cast("int")), ""))
     text = F.when(F.col("run.words") == F.col("run.size"), F.col("doc.text")).otherwise(part)
-    return with_new_text(rows.select("doc", text.alias("new_text")), "new_text", docs.columns)
+    dealt = (rows.select("doc", text.alias("new_text"), "run.shard", "run.draw")
+             .repartition(shuffle_partitions(docs.sparkSession), "shard").sortWithinPartitions("shard", "draw"))
+    if not with_place:
+        return with_new_text(dealt, "new_text", docs.columns)
+    placed = dealt.withColumn("doc", F.col("doc").withField("shard", F.col("shard")).withField("draw", F.col("draw")))
+    return with_new_text(placed, "new_text", [*docs.columns, "shard", "draw"])

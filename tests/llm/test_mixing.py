@@ -5,7 +5,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from lodgestar.llm.mixing import mixed_documents, mixed_spans, placed_documents, taken_words
+from lodgestar.llm.mixing import block_slots, mixed_documents, mixed_spans, placed_documents, taken_words
 
 
 def plain_targets(sizes):
@@ -74,6 +74,26 @@ def test_mixed_documents_hold_the_taken_words(documents):
     assert counted == taken
 
 
+def test_shards_hold_what_their_slots_drew(documents, tmp_path):
+    """Every document is one block here, so each drawn slot is one document of its shard."""
+    rows = [(i, " ".join(f"d{i}w{k}" for k in range(8)), "en", "ab"[i % 4 > 0]) for i in range(400)]
+    docs = documents(rows)
+    placed = placed_documents(docs)
+    spans = mixed_spans(placed, block_words=8, shard_words=200)
+    sources = placed.select("source_id", "source_size", "target").distinct()
+    slots = block_slots(sources, 8, 3200 // 200 + 1, seed=7).where("words = 8").groupBy("source_id", "shard").count()
+    drawn = {("ab"[r.source_id - 1], r.shard): r["count"] for r in slots.collect()}
+    mixed_documents(docs, spans, with_place=True).write.parquet(str(tmp_path / "mix"))
+    found, files = Counter(), defaultdict(list)
+    written = docs.sparkSession.read.parquet(str(tmp_path / "mix")).select("*", "_metadata.file_path")
+    for row in written.collect():
+        found[row.source, row.shard] += len(row.text.split()) == 8
+        files[row.file_path].append((row.shard, row.draw))
+    assert len({shard for _, shard in drawn}) > 10 and {k: n for k, n in found.items() if n} == drawn
+    assert all(places == sorted(places) for places in files.values())
+    assert sum(len({shard for shard, _ in places}) for places in files.values()) == len({s for _, s in drawn})
+
+
 def test_empty_table_and_texts_without_words(documents):
     for rows in ([], [(1, None), (2, " ")]):
         placed = placed_documents(documents(rows))
