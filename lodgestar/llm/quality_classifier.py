@@ -12,6 +12,7 @@ fitted on held-back labels calibrates it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,24 @@ KIND[list(b"0123456789")] = 2
 KIND[list(b".,;:?-")] = 3
 
 
+# An odd number and its inverse modulo 2**64.
+BASE = 0xD6E8FEB86659FD93
+INVERSE = pow(BASE, -1, 1 << 64)
+
+
+@lru_cache(maxsize=2)
+def _known_powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of a number modulo 2**64, kept for texts of common sizes."""
+    size = 2 * BLOCK_BYTES
+    return _known_powers(base, size)[:count] if count <= size else _known_powers.__wrapped__(base, count)
+
+
 def index_vectors() -> np.ndarray:
     """Two entries of +1 or -1 for every slot: (slot, place of the entry, its sign)."""
     rng = np.random.default_rng(11)
@@ -48,16 +67,18 @@ def index_vectors() -> np.ndarray:
 def word_slots(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, letter slots and shape slots of the words in a text of bytes.
 
-    The letters enter by the first and last four bytes and the length.
+    The letter slot is a hash of the whole word: the sum of its bytes times powers of
+    a fixed number that begin anew with every word.
     """
     edges = np.diff(np.concatenate([[True], SPACE[text], [True]]).astype(np.int8))
     starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
-    lengths = ends - starts
-    mixed = lengths.astype(np.uint64)
-    for i in range(4):
-        for place in (np.minimum(starts + i, ends - 1), np.maximum(ends - 1 - i, starts)):
-            mixed = (mixed ^ text[place]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(31)
+    mixed = np.zeros(0, dtype=np.uint64)
+    if len(starts):
+        # Powers are taken along the text and divided by that of the word's start.
+        worth = np.where(SPACE[text], 0, text.astype(np.uint64) + np.uint64(1)) * _powers(BASE, len(text))
+        mixed = np.add.reduceat(worth, starts) * _powers(INVERSE, len(text))[starts]
+        mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(31)
     kinds = [KIND[text[place]] for place in (starts, np.minimum(starts + 1, ends - 1),
                                              np.maximum(ends - 2, starts), ends - 1)]
     shape = kinds[0] + 5 * (kinds[1] + 5 * (kinds[2] + 5 * kinds[3]))
@@ -86,7 +107,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
             for _, text, _ in text_blocks(utf8_texts(batch.column(0))):
                 _, letters, shapes = word_slots(text)
                 for away in range(1, REACH + 1):
-                    for word, near in ((letters[away:], shapes[:-away]), (letters[:-away], shapes[away:]),
+                    for word, near in ((letters[away:], letters[:-away]), (letters[:-away], letters[away:]),
                                        (shapes[away:], letters[:-away]), (shapes[:-away], letters[away:])):
                         for entry in range(2):
                             table += np.bincount(word * SIZE + index[near, entry, 0],

@@ -18,6 +18,12 @@ def test_words_and_means_equal_a_plain_count(odd_texts):
         assert np.allclose(row[:SIZE], mean, atol=1e-4)
 
 
+def test_words_that_differ_in_the_middle_are_told_apart():
+    text = b"international inteXXXXXonal x international inte\xc3\xa9XXXonal "
+    _, letters, _ = word_slots(np.frombuffer(text, np.uint8))
+    assert letters[0] == letters[3] and len(set(letters.tolist())) == 4
+
+
 def test_held_out_labels_are_predicted(spark, sf001):
     labels = read_table(spark, sf001, "labels").where("quality is not null")
     rows = document_quality_scores(spark, sf001).join(labels, "doc_id").where("held_out").toPandas()
