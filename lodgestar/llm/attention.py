@@ -15,7 +15,8 @@ CLASSES = 32
 MEMBERS = 64
 VOCABULARY = CLASSES * MEMBERS
 WINDOW = 32
-STRIDE = 28
+# Scored windows overlap by half, so that every token past the first ones sees 16 others at least.
+STRIDE = 16
 
 SHAPES = {
     "tokens": (VOCABULARY + 1, WIDTH), "places": (WINDOW, WIDTH),
@@ -38,19 +39,19 @@ def new_weights(seed: int = 3) -> dict[str, np.ndarray]:
             for name, shape in SHAPES.items()}
 
 
-def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping windows over texts that lie behind one another.
+def windows(lengths: np.ndarray, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray]:
+    """Windows over texts that lie behind one another, overlapping where the stride is short.
 
     Returns the position of every window's tokens and whether they are scored
     there. Each token is scored in exactly one window, with the tokens in front of
     it as far as the window reaches.
     """
-    counts = 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE))
+    counts = 1 + np.maximum(0, -(-(lengths - WINDOW) // stride))
     owner = np.repeat(np.arange(len(lengths)), counts)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    within = number[:, None] * STRIDE + np.arange(WINDOW)
+    within = number[:, None] * stride + np.arange(WINDOW)
     scored = within < lengths[owner, None]
-    scored[number > 0, :WINDOW - STRIDE] = False
+    scored[number > 0, :WINDOW - stride] = False
     first = np.cumsum(lengths) - lengths
     return first[owner, None] + np.minimum(within, lengths[owner, None] - 1), scored
 
@@ -171,9 +172,9 @@ def shifted(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def train(w: dict, ids: np.ndarray, lengths: np.ndarray, rates: tuple[float, float], seed: int,
-          batch: int = 48) -> dict[str, np.ndarray]:
+          batch: int = 24) -> dict[str, np.ndarray]:
     """The weights after one pass over the texts with Adam; the rate goes from one to the other."""
-    places, scored = windows(lengths)
+    places, scored = windows(lengths, stride=WINDOW)
     before = shifted(ids, lengths)
     order = np.random.default_rng(seed).permutation(len(places))
     w = {name: value.copy() for name, value in w.items()}

@@ -1,8 +1,9 @@
 """Scoring texts with a language model learned from the corpus.
 
 A small causal self-attention model (see ``attention``) learns subword ids. Its
-training texts are split into shards; in every round each shard improves the
-common weights on its own, and the results are averaged. All texts are then read
+training texts are split into shards, each of which is learned in one of several
+rounds: it improves the common weights on its own, and the results of a round are
+averaged. The model so sees every training text once. All texts are then read
 in overlapping windows that score each token once. Word counts of the whole
 training corpus give a simpler score to compare with.
 """
@@ -24,9 +25,9 @@ from lodgestar.llm.tables import staged
 from lodgestar.llm.text import utf8_texts
 from lodgestar.llm.tokens import word_encoder
 
-# Falling learning rates; a round goes over the training texts once.
-ROUNDS = ((0.01, 0.008), (0.008, 0.005), (0.005, 0.003), (0.003, 0.0005))
-SHARD_TEXTS = 400
+# Falling learning rates; each round goes over its own part of the training texts.
+ROUNDS = ((0.025, 0.018), (0.018, 0.011), (0.011, 0.005), (0.005, 0.0005))
+SHARD_TEXTS = 250
 # Words at least this frequent, of which there can be no more than this many, are
 # looked up in memory.
 COMMON = 1 << 20
@@ -83,6 +84,10 @@ def _unpack(data: bytes) -> dict[str, np.ndarray]:
     return weights
 
 
+def _centred(logs: np.ndarray) -> np.ndarray:
+    return (logs - logs.mean(axis=-1, keepdims=True)).astype(np.float32)
+
+
 class Model:
     """The network's weights and how vocabulary ids map to its outputs.
 
@@ -99,6 +104,11 @@ class Model:
         self.log_share = np.zeros(len(frequencies))
         self.log_share[order[own:]] = np.log(share[order[own:]] / share[order[own:]].sum())
         self.weights = attention.new_weights()
+        # The network begins with the frequencies of the whole corpus and learns what context adds.
+        counts = np.bincount(self.output, weights=share, minlength=attention.VOCABULARY)
+        counts = np.maximum(counts, 1).reshape(attention.CLASSES, attention.MEMBERS)
+        self.weights["class_bias"] = _centred(np.log(counts.sum(axis=1)))
+        self.weights["member_bias"] = _centred(np.log(counts))
 
     def log10_scores(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each text, given its vocabulary ids."""
@@ -108,7 +118,7 @@ class Model:
 
 
 def training_shards(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """All texts as vocabulary ids, in shards of about 400 texts: lengths, ids.
+    """All texts as vocabulary ids, in shards of about 250 texts: round, lengths, ids.
 
     Documents are dealt out by doc_id and text, so copies of a text spread over all
     shards. A shard is one row, which later steps read without another shuffle.
@@ -122,11 +132,12 @@ def training_shards(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         held = sorted(rows["ids"])
-        return pd.DataFrame({"lengths": [[len(ids) // 4 for ids in held]], "ids": [b"".join(held)]})
+        return pd.DataFrame({"round": rows["shard"].iloc[:1] % len(ROUNDS), "lengths": [[len(ids) // 4 for ids in held]],
+                             "ids": [b"".join(held)]})
 
     dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"), "text")
     return (dealt.mapInArrow(encode, "shard bigint, ids binary").repartition(min(shards, 8 + shards // 16), "shard")
-            .groupBy("shard").applyInPandas(join, "lengths array<int>, ids binary"))
+            .groupBy("shard").applyInPandas(join, "round int, lengths array<int>, ids binary"))
 
 
 def train_model(docs: DataFrame, tokenizer: str) -> Model:
@@ -160,7 +171,7 @@ def train_model(docs: DataFrame, tokenizer: str) -> Model:
                                  "weights": [(total / rows["texts"].sum()).astype("<f4").tobytes()]})
 
         schema = "texts bigint, weights binary"
-        improved = texts.mapInArrow(improve, schema)
+        improved = texts.where(F.col("round") == number).select("lengths", "ids").mapInArrow(improve, schema)
         # Averaged in groups first, so that no task gathers the weights of all shards.
         group = F.pmod(F.xxhash64("weights"), F.lit(int(shards ** 0.5) + 1))
         averaged = improved.groupBy(group).applyInPandas(average, schema)
