@@ -48,3 +48,8 @@ def arrival_date(year="arrival_date_year", month_text="arrival_date_month",
                  day="arrival_date_day_of_month") -> Column:
     """Arrival date built from the extract's year, month name and day."""
     return safe_date(year, month_number(month_text), day)
+
+
+def utc_date(ts) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(ts)) / F.lit(86400)).cast("int"))

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgestar.plans import cancellation_patterns as patterns
 from lodgestar.plans import (analytics, checks, dimensions, estimates, facts, graph, profile,
-                             forecast, incremental, occupancy, refresh, relationships, repair, reports, risk)
+                             forecast, incremental, occupancy, refresh, relationships, repair, reports,
+                             restatement, risk)
 from lodgestar.session import new_work_dir
 from lodgestar.sources import extract as extract_source
 from lodgestar.sources.extract import read_extract
 from lodgestar.sources.warehouse import FACT_KEY, FOREIGN_KEYS, read_star, read_table, write_table
 
 EXTRACT_FILE = "bookings.parquet"
+DELIVERIES_FILE = "extract_deliveries.parquet"
 
 
 def extract_at(spark: SparkSession, root: str) -> DataFrame:
@@ -136,8 +139,6 @@ def load_reconciliation(spark, root):
                                        new_work_dir(spark, "reconcile"))
 
 
-
-
 def repair_duplicate_dimensions(spark, root):
     """Merge duplicate dimension rows into new tables; returns every fact's keys."""
     repaired = repair.repair_duplicate_dimensions(spark, _star(spark, root), new_work_dir(spark, "repaired"))
@@ -197,3 +198,7 @@ def nightly_occupancy(spark, root): return occupancy.nightly_occupancy(_star(spa
 def booking_pace(spark, root): return occupancy.booking_pace(_star(spark, root))
 def missing_extract_nights(spark, root):
     return occupancy.missing_extract_nights(extract_at(spark, root))
+def cancellation_patterns(spark, root): return patterns.cancellation_patterns(extract_at(spark, root))
+def monthly_revenue_restatement(spark, root):
+    return restatement.monthly_revenue_restatement(
+        extract_at(spark, root), spark.read.parquet(f"{root.rstrip('/')}/{DELIVERIES_FILE}"))

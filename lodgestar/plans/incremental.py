@@ -27,12 +27,23 @@ def loaded_files(spark: SparkSession, root: str) -> DataFrame | None:
     return growing.read_committed(spark, root, LOADED_FILES)
 
 
+def lines_of_new_files(extract: DataFrame, done: DataFrame) -> DataFrame:
+    """Lines of the files that ``done`` does not name.
+
+    Only the file names are read first. File names begin with their night, so the new
+    ones lie close together, and the reader skips what lies outside their range.
+    """
+    recorded = done.select("extract_file").distinct()
+    first, last = (extract.select("extract_file").distinct().join(recorded, "extract_file", "left_anti")
+                   .agg(F.min("extract_file"), F.max("extract_file")).first())
+    return (extract.where(F.col("extract_file").between(F.lit(first), F.lit(last)))
+            .join(recorded, "extract_file", "left_anti"))
+
+
 def incremental_extract_load(spark: SparkSession, extract: DataFrame, root: str) -> DataFrame:
     """Load the files of ``extract`` not recorded yet; return this run's file report."""
     done = loaded_files(spark, root)
-    new = extract
-    if done is not None:
-        new = extract.join(done.select("extract_file").distinct(), "extract_file", "left_anti")
+    new = extract if done is None else lines_of_new_files(extract, done)
     last = growing.committed_batches(spark, root).agg(F.max(growing.BATCH)).first()[0]
     batch_id = (last or 0) + 1
     if new.isEmpty():

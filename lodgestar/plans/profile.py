@@ -86,19 +86,15 @@ PREVIEW_COLUMNS = ["hotel", "arrival_date_year", "arrival_date_month",
 def transform_preview(extract: DataFrame, n: int = 20) -> DataFrame:
     """n transformed rows of distinct source lines, for checking by eye.
 
-    Any lines will do, so only as much of the extract is read as gives n distinct
-    ones; repeated deliveries of a line are identical.
+    Any lines will do, so the first rows are tried. Only where these repeat too few
+    lines is the whole extract searched; repeated deliveries of a line are identical.
     """
     rows = extract.select(*LINE_KEY, *PREVIEW_COLUMNS,
                           arrival_date().alias("full_date_calc"),
                           total_nights().alias("total_stay_nights_calc"),
                           total_guests().alias("total_guests_calc"), "adr")
-    wanted = 2 * n
-    while True:
-        read = rows.limit(wanted).collect()
-        lines = {tuple(row[c] for c in LINE_KEY): row for row in read}
-        if len(lines) >= n or len(read) < wanted:
-            break
-        wanted *= 4
-    shown = list(lines.values())[:n]
+    shown = []
+    for source in (rows.limit(4 * n), rows):
+        if len(shown) < n:
+            shown = source.dropDuplicates(LINE_KEY).limit(n).collect()
     return extract.sparkSession.createDataFrame(shown, rows.schema).drop(*LINE_KEY)
