@@ -88,13 +88,15 @@ def search_shard(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Dat
 
 
 def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5, shard_rows: int = 16_384,
-                    block_rows: int = 4_096) -> DataFrame:
+                    block_rows: int = 16_384) -> DataFrame:
     """Each query's k highest inner products: query_id, rank, vec_id, score.
 
     Both tables hold vec_id and vector (whole numbers, see ``whole_vectors``); a
     query never finds its own id. Missing components of shorter vectors count as
     zero. Every block of queries meets every shard of vectors in a task of its own,
-    whose size the two row counts set.
+    whose size the two row counts set. Each side is copied once per part of the other,
+    so the rows shuffled grow with the product of both tables; parts of equal size copy
+    the fewest rows for the memory of a task.
     """
     shards = vectors.count() // shard_rows + 1
     blocks = queries.count() // block_rows + 1
