@@ -74,7 +74,7 @@ def existing_links(members: DataFrame, links: list[tuple[str, DataFrame]]) -> Da
 
 def star_pagerank(members: DataFrame, member_id: str, hubs: list[tuple[str, DataFrame, str]],
                   damping: float = 0.85, tolerance: float = 1e-12, max_updates: int = 1000,
-                  updates_per_snapshot: int = 5, member_label: str = "Booking") -> DataFrame:
+                  member_label: str = "Booking") -> DataFrame:
     """PageRank of an undirected star-shaped bipartite graph.
 
     ``members`` (bookings) hold up to one link per hub table; ``hubs`` lists
@@ -84,9 +84,10 @@ def star_pagerank(members: DataFrame, member_id: str, hubs: list[tuple[str, Data
 
     Vertices without edges all share the teleport value c, which the fixed
     point gives in closed form: c = (1 - d) / (N - d k) for k such vertices.
-    Two steps of the walk lead from hub to member to hub, so the members are read
-    once, to weigh every pair of hubs that share members; the updates then run on
-    those weights alone, several of them per written snapshot.
+    An update leads from the hubs to their members and back, reading each member
+    once. Only hubs keep state. As the walk back and forth is symmetric up to the
+    degrees, its eigenvalues lie between 0 and d squared, and Chebyshev steps over
+    that range take less than a third of the updates that plain repetition needs.
     """
     spark = members.sparkSession
     store = StateStore(spark, "pagerank")
@@ -97,17 +98,10 @@ def star_pagerank(members: DataFrame, member_id: str, hubs: list[tuple[str, Data
     base = store.put(linked.withColumn("degree", degree))
 
     # Hubs are known by their table's place in the list and their id.
-    def link(place: int, kind: str, id_name: str) -> list:
-        return [F.lit(place).alias(kind), F.col(columns[place]).alias(id_name)]
-
-    shared = [F.struct(*link(i, "kind", "id"), *link(j, "from_kind", "from_id"))
-              for i in range(len(hubs)) for j in range(i, len(hubs))]
-    half = store.put(base.select(F.inline(F.array(*shared)), (1 / F.col("degree")).alias("w"))
-                     .where("id is not null and from_id is not null")
-                     .groupBy("kind", "id", "from_kind", "from_id")
-                     .agg(F.sum("w").alias("weight"), F.count(F.lit(1)).alias("members")))
-    own = half.where("kind = from_kind").select("kind", "id", F.col("members").alias("degree"),
-                                                F.col("weight").alias("spread"))
+    links = F.inline(F.array(*[F.struct(F.lit(place).alias("kind"), F.col(column).alias("id"))
+                               for place, column in enumerate(columns)]))
+    own = store.put(base.select(links).where("id is not null").groupBy("kind", "id")
+                    .agg(F.count(F.lit(1)).alias("degree")))
     vertices = reduce(DataFrame.unionAll, [frame.select(F.lit(place).alias("kind"), F.col(column).alias("id"))
                                            for place, (_, frame, column) in enumerate(hubs)])
     hub_state = store.put(vertices.join(own, ["kind", "id"], "left").fillna(0, ["degree"]))
@@ -119,43 +113,35 @@ def star_pagerank(members: DataFrame, member_id: str, hubs: list[tuple[str, Data
         return spark.createDataFrame([], "label string, id bigint, rank double")
     c = (1.0 - d) / (n - d * k)
 
-    # x is a hub's rank by link. Its constant part stands in the hub's row for itself.
-    mirrored = half.where("kind <> from_kind").select(
-        F.col("from_kind").alias("kind"), F.col("from_id").alias("id"), F.col("kind").alias("from_kind"),
-        F.col("id").alias("from_id"), "weight", "members")
-    weights = store.put(half.unionByName(mirrored).join(own, ["kind", "id"]).select(
-        "kind", "id", "from_kind", "from_id", (F.lit(d * d) * F.col("weight") / F.col("degree")).alias("weight"),
-        F.when(F.col("kind") == F.col("from_kind"), F.lit(c) * (1 + F.lit(d) * F.col("spread")) / F.col("degree"))
-        .otherwise(0.0).alias("constant")))
-
-    def updated(x: DataFrame) -> DataFrame:
-        sources = x.select(F.col("kind").alias("from_kind"), F.col("id").alias("from_id"), "x")
-        return (weights.join(sources, ["from_kind", "from_id"]).groupBy("kind", "id")
-                .agg(F.sum(F.col("weight") * F.col("x") + F.col("constant")).alias("x")))
-
-    x = store.put(own.select("kind", "id", (F.lit(1.0 / n) / F.col("degree")).alias("x")))
-    for _ in range(0, max_updates, updates_per_snapshot):
-        new = x
-        for _ in range(updates_per_snapshot):
-            new = updated(new)
-        new = store.put(new)
-        moved = (new.join(x.withColumnRenamed("x", "old"), ["kind", "id"]).join(own, ["kind", "id"])
-                 .agg(F.sum(F.abs(F.col("x") - F.col("old")) * F.col("degree"))).first()[0] or 0.0)
-        x = new
-        if moved < tolerance:
+    def ranked_members(x: DataFrame) -> DataFrame:
+        out, terms = base, []
+        for place, column in enumerate(columns):
+            part = x.where(F.col("kind") == place).select(F.col("id").alias(column), F.col("x").alias(f"__x{place}"))
+            out = out.join(part, column, "left")
+            terms.append(F.coalesce(F.col(f"__x{place}"), F.lit(0.0)))
+        return out.withColumn("rank", F.lit(c) + F.lit(d) * reduce(lambda a, b: a + b, terms))
+
+    # x is a hub's rank by link, step its last change and gap what it lacked to the fixed point before.
+    x = store.put(own.withColumns({"x": F.lit(1.0 / n) / F.col("degree"), "step": F.lit(0.0)}))
+    middle, radius = 1 - d * d / 2, d * d / 2
+    ratio, keep, gain = radius / middle, 0.0, 1 / middle
+    for _ in range(max_updates):
+        received = (ranked_members(x).select(links, (F.col("rank") / F.col("degree")).alias("share"))
+                    .where("id is not null").groupBy("kind", "id").agg(F.sum("share").alias("received")))
+        gap = (F.lit(c) + F.lit(d) * F.col("received")) / F.col("degree") - F.col("x")
+        x = store.put(x.drop("gap").join(received, ["kind", "id"]).withColumn("gap", gap)
+                      .withColumn("step", F.lit(keep) * F.col("step") + F.lit(gain) * F.col("gap"))
+                      .select("kind", "id", "degree", (F.col("x") + F.col("step")).alias("x"), "step", "gap"))
+        if (x.agg(F.sum(F.abs("gap") * F.col("degree"))).first()[0] or 0.0) < tolerance:
             break
+        following = radius / (2 * middle - radius * ratio)
+        ratio, keep, gain = following, following * ratio, 2 / (2 * middle - radius * ratio)
     else:
         raise RuntimeError(f"PageRank did not converge in {max_updates} updates")
 
-    member_ranks, terms = base, []
-    for place, column in enumerate(columns):
-        part = x.where(F.col("kind") == place).select(F.col("id").alias(column), F.col("x").alias(f"__x{place}"))
-        member_ranks = member_ranks.join(part, column, "left")
-        terms.append(F.coalesce(F.col(f"__x{place}"), F.lit(0.0)))
     label = F.element_at(F.array(*[F.lit(name) for name, _, _ in hubs]), F.col("kind") + 1)
-    return member_ranks.select(
-        F.lit(member_label).alias("label"), F.col(member_id).cast("long").alias("id"),
-        (F.lit(c) + F.lit(d) * reduce(lambda a, b: a + b, terms)).alias("rank")).unionByName(
-        hub_state.join(x, ["kind", "id"], "left").select(
+    return ranked_members(x).select(
+        F.lit(member_label).alias("label"), F.col(member_id).cast("long").alias("id"), "rank").unionByName(
+        hub_state.join(x.drop("degree"), ["kind", "id"], "left").select(
             label.alias("label"), F.col("id").cast("long").alias("id"),
             F.coalesce(F.col("x") * F.col("degree"), F.lit(c)).alias("rank")))

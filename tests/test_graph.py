@@ -3,7 +3,9 @@
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from lodgestar.operators.graph import star_pagerank
 from lodgestar.plans import analytics, graph
 from lodgestar.sources.warehouse import DIMENSIONS, read_star
 from tests.conftest import data_dir
@@ -117,3 +119,12 @@ def test_pagerank_matches_power_iteration(spark):
     got = np.array([actual[v] for v in vertices])
     assert abs(got.sum() - 1.0) < 1e-9
     assert np.max(np.abs(got - rank) / rank) < 1e-6
+
+
+def test_pagerank_needs_few_updates(spark):
+    members = spark.range(1, 301).select(F.col("id").alias("booking_id"), (F.col("id") % 40).alias("guest_id"),
+                                         (F.col("id") * 7 % 45).alias("room_id"))
+    hubs = [("Guest", spark.range(41).withColumnRenamed("id", "guest_id"), "guest_id"),
+            ("Room", spark.range(40).withColumnRenamed("id", "room_id"), "room_id")]
+    ranks = star_pagerank(members, "booking_id", hubs, max_updates=30).collect()
+    assert len(ranks) == 381 and abs(sum(r["rank"] for r in ranks) - 1) < 1e-9
