@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgestar.operators.graph import bipartite_components, existing_links, star_pagerank
-from lodgestar.sources.warehouse import DIMENSIONS, FOREIGN_KEYS, MEASURES, TABLE_SCHEMAS, Star
+from lodgestar.sources.warehouse import DIMENSIONS, FACT, FOREIGN_KEYS, MEASURES, TABLE_SCHEMAS, Star
 
 # Vertex label of each table.
 LABELS = {
@@ -30,17 +30,23 @@ def _properties(columns: list[str]) -> F.Column:
     return F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
 
 
+def table_vertices(star: Star, table: str) -> DataFrame:
+    """One vertex per row of a table: label, id and the other columns as text properties."""
+    key = TABLE_SCHEMAS[table][0][0]
+    others = MEASURES if table == FACT else [n for n, _ in TABLE_SCHEMAS[table] if n != key]
+    return star.table(table).select(F.lit(LABELS[table]).alias("label"), F.col(key).alias("id"),
+                                    _properties(others).alias("properties"))
+
+
 def graph_vertices(star: Star) -> DataFrame:
     """One vertex per booking and per dimension row, other columns as text properties."""
-    frames = [star.fact.select(F.lit(LABELS["fact_booking"]).alias("label"),
-                               F.col("booking_id").alias("id"),
-                               _properties(MEASURES).alias("properties"))]
-    for table, key in DIMENSIONS:
-        others = [n for n, _ in TABLE_SCHEMAS[table] if n != key]
-        frames.append(star.dimension(table).select(
-            F.lit(LABELS[table]).alias("label"), F.col(key).alias("id"),
-            _properties(others).alias("properties")))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return reduce(DataFrame.unionByName, [table_vertices(star, table) for table in LABELS])
+
+
+def linked_bookings(star: Star) -> DataFrame:
+    """Each booking's keys, null where no dimension row has them."""
+    return existing_links(star.fact.select("booking_id", *FOREIGN_KEYS),
+                          [(key, star.dimension(table)) for table, key in DIMENSIONS])
 
 
 def graph_edges(star: Star) -> DataFrame:
@@ -49,9 +55,7 @@ def graph_edges(star: Star) -> DataFrame:
     Null and orphan keys give no edge. The keys are checked while each booking is
     still one row, and only then unpivoted.
     """
-    linked = existing_links(star.fact.select("booking_id", *FOREIGN_KEYS),
-                            [(key, star.dimension(table)) for table, key in DIMENSIONS])
-    return (linked.withColumnRenamed("booking_id", "src")
+    return (linked_bookings(star).withColumnRenamed("booking_id", "src")
             .unpivot("src", FOREIGN_KEYS, "relationship", "dst").where(F.col("dst").isNotNull()))
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from lodgestar.functions.text import group_key, shown
 from lodgestar.operators.patterns import match_relationships, with_properties
 from lodgestar.operators.rollup import fact_rollup
-from lodgestar.plans.graph import LABELS, graph_edges, graph_vertices
-from lodgestar.sources.warehouse import DIMENSIONS, Star, write_table
+from lodgestar.plans.graph import LABELS, linked_bookings, table_vertices
+from lodgestar.sources.warehouse import DIMENSIONS, FOREIGN_KEYS, Star, write_table
 
 TABLE_OF = {key: table for table, key in DIMENSIONS}
 GROUPS = {"guest_id": "bigint", "year": "int", "month_number": "int", "month_name": "string",
@@ -108,13 +108,27 @@ def differing_answers(left: DataFrame, right: DataFrame) -> DataFrame:
     return both.where(F.col("has_left").isNull() | F.col("has_right").isNull() | ~same)
 
 
+def stored_graph(spark: SparkSession, star: Star, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the vertices and edges of the warehouse's graph and read them back.
+
+    Each label and each relationship is written by itself. One write for all of them
+    would make every task sort its rows by folder, edges seven times as many as bookings.
+    """
+    for table, label in LABELS.items():
+        write_table(table_vertices(star, table).drop("label"), f"{folder}/vertices/label={label}")
+    write_table(linked_bookings(star), f"{folder}/linked")
+    linked = spark.read.parquet(f"{folder}/linked")
+    for key in FOREIGN_KEYS:
+        write_table(linked.where(F.col(key).isNotNull()).select(F.col("booking_id").alias("src"), F.col(key).alias("dst")),
+                    f"{folder}/edges/relationship={key}")
+    return spark.read.parquet(f"{folder}/vertices"), spark.read.parquet(f"{folder}/edges")
+
+
 def graph_relationship_answers(spark: SparkSession, star: Star, folder: str,
                                questions: list[Question] | None = None) -> DataFrame:
     """Store the warehouse as a graph, answer the questions there and confirm them in the star tables."""
     questions = questions or QUESTIONS
-    write_table(graph_vertices(star), f"{folder}/vertices", partition_by=["label"])
-    write_table(graph_edges(star), f"{folder}/edges", partition_by=["relationship"])
-    vertices, edges = spark.read.parquet(f"{folder}/vertices"), spark.read.parquet(f"{folder}/edges")
+    vertices, edges = stored_graph(spark, star, folder)
     found = reduce(DataFrame.unionByName, [answer_in_graph(vertices, edges, q) for q in questions])
     write_table(found, f"{folder}/answers")
     answers = spark.read.schema(found.schema).parquet(f"{folder}/answers")

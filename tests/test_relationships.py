@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodgestar.operators.patterns import match_relationships
 from lodgestar.plans import relationships as rel
 from lodgestar.plans.graph import graph_edges, graph_vertices
-from lodgestar.sources.warehouse import read_star
+from lodgestar.sources.warehouse import FOREIGN_KEYS, read_star
 from tests.conftest import data_dir
 
 
@@ -42,3 +42,19 @@ def test_wrong_answers_are_noticed(spark):
     assert rel.differing_answers(right, right).isEmpty()
     assert rel.differing_answers(right, right.limit(1)).count() == right.count() - 1
     assert rel.differing_answers(right, right.withColumn("answer", F.col("answer") + 1)).count() == right.count()
+
+
+def test_stored_graph_equals_vertices_and_edges(spark, tmp_path):
+    star = read_star(spark, data_dir("odd"))
+    vertices, edges = rel.stored_graph(spark, star, str(tmp_path))
+    text = F.expr("array_sort(map_entries(properties))").cast("string")
+    for stored, expected in [(vertices.select("label", "id", text), graph_vertices(star).select("label", "id", text)),
+                             (edges.select("src", "relationship", "dst"), graph_edges(star))]:
+        assert expected.count() > 0
+        assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+
+
+def test_a_graph_without_edges_has_no_answers(spark, tmp_path):
+    star = read_star(spark, data_dir("odd"))
+    unlinked = star.fact.withColumns({key: F.lit(None).cast("bigint") for key in FOREIGN_KEYS})
+    assert rel.graph_relationship_answers(spark, star.replace("fact_booking", unlinked), str(tmp_path)).isEmpty()
