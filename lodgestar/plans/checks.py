@@ -75,29 +75,32 @@ def constraint_audit(star: Star, prefix: str = "dw_") -> DataFrame:
 
     Every table is read once: each row reports, per rule, a fingerprint of what must
     be unique or the mere fact that it breaks the rule, and equal reports are counted.
+    Hardly any reports are equal, so they are dealt out before they are counted; to
+    count them where the table is read would keep all of a file's reports in memory.
     """
     rules = ["key_null", "too_long", "key_duplicate", "natural_duplicate"]
-    reports = []
+    reports, audited = [], [(name, rule) for name, _ in star.tables() for rule in rules]
     for name, df in star.tables():
         key = F.col(TABLE_SCHEMAS[name][0][0])
         too_long = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > n, F.lit(False))
                                                for c, n in TEXT_LIMITS[name].items()], F.lit(False))
-        nothing = [F.lit(0).cast("bigint"), F.lit(0)]
+        natural = _fingerprint(_natural_columns(name))
 
         def report(rule: str, marks: list) -> Column:
-            return F.struct(F.lit(rule).alias("rule"), marks[0].alias("mark"), marks[1].alias("check"))
+            return F.struct(F.lit(audited.index((name, rule))).alias("place"), marks[0].alias("mark"), marks[1].alias("check"))
 
         made = F.array_compact(F.array(
-            F.when(key.isNull(), report("key_null", nothing)), F.when(too_long, report("too_long", nothing)),
+            F.when(key.isNull(), report("key_null", natural)), F.when(too_long, report("too_long", natural)),
             F.when(key.isNotNull(), report("key_duplicate", _fingerprint([key]))),
-            report("natural_duplicate", _fingerprint(_natural_columns(name)))))
-        reports.append(df.select(F.lit(prefix + name).alias("table_name"), F.inline(made)))
-    counted = _union(reports).groupBy("table_name", "rule", "mark", "check").agg(F.count(F.lit(1)).alias("n"))
-    broken = F.when(F.col("rule").isin("key_null", "too_long") | (F.col("n") > 1), F.col("n"))
-    found = counted.groupBy("table_name", "rule").agg(F.sum(broken).alias("violations"))
+            report("natural_duplicate", natural)))
+        reports.append(df.select(F.inline(made)))
+    counted = _union(reports).repartition("mark").groupBy("place", "mark", "check").agg(F.count(F.lit(1)).alias("n"))
+    single = [i for i, (_, rule) in enumerate(audited) if rule in ("key_null", "too_long")]
+    broken = F.when(F.col("place").isin(single) | (F.col("n") > 1), F.col("n"))
+    found = counted.groupBy("place").agg(F.sum(broken).alias("violations"))
     every = star.fact.sparkSession.createDataFrame(
-        [(prefix + name, rule) for name, _ in star.tables() for rule in rules], "table_name string, rule string")
-    return (F.broadcast(every).join(found, ["table_name", "rule"], "left")
+        [(i, prefix + name, rule) for i, (name, rule) in enumerate(audited)], "place int, table_name string, rule string")
+    return (F.broadcast(every).join(found, "place", "left")
             .select("table_name", "rule", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
 
 

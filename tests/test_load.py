@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgestar.operators.keys import dense_keys
-from lodgestar.plans import dimensions, facts, incremental, refresh
+from lodgestar.plans import checks, dimensions, facts, incremental, refresh
 from lodgestar.plans.sql import reference_sql
 from lodgestar.sources.extract import EXTRACT_SCHEMA, read_extract
 from lodgestar.sources.warehouse import DIMENSIONS, read_star
@@ -321,3 +321,10 @@ def test_capped_load_stops_when_full_and_finds_all_when_scarce(spark, monkeypatc
     resolved.clear()
     assert facts.capped_fact_load(extract, dims, 0, cap=1).count() == 1
     assert len(resolved) < len(facts.SLICES)
+
+
+def test_audit_counts_reports_only_after_dealing_them_out(spark, sf0001):
+    """Counting them where a table is read would hold all reports of a file in memory."""
+    plan = checks.constraint_audit(read_star(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    read = plan[plan.index("Generate"):]
+    assert "HashAggregate" not in read and "Exchange hashpartitioning(mark" in plan[:plan.index("Generate")]
