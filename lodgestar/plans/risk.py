@@ -13,12 +13,12 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgestar.functions.dates import month_number
 from lodgestar.functions.text import null_sentinel_to_null, text_to_count
-from lodgestar.session import new_work_dir
+from lodgestar.session import new_work_dir, small_scans
 from lodgestar.sources.extract import LINE_KEY
 
 CATEGORICAL = ["hotel", "country", "market_segment", "distribution_channel",
@@ -30,6 +30,8 @@ NUMERIC = ["lead_time", "arrival_date_week_number", "stays_in_week_nights",
            "required_car_parking_spaces", "total_of_special_requests"]
 # Categories are hashed into this many columns, so no list of their values is kept.
 HASHED_FEATURES = 1 << 14
+# Training keeps its rows in memory as vectors, far larger than in the files that they are read from.
+TRAINING_MB = 8
 
 
 def booking_time_features(lines: DataFrame) -> DataFrame:
@@ -65,11 +67,15 @@ def cancellation_risk_model(extract: DataFrame,
     categories = [f"c_{c}" for c in CATEGORICAL]
     (booking_time_features(distinct_labelled_lines(extract))
      .select(*LINE_KEY, "extracted_at", F.col("is_canceled").cast("double").alias("label"), *categories, *numbers)
-     .write.parquet(written))
+     .write.option("parquet.block.size", TRAINING_MB << 20).parquet(written))
     hasher = FeatureHasher(inputCols=categories, outputCol="hashed", numFeatures=HASHED_FEATURES)
     assembler = VectorAssembler(inputCols=["hashed", *numbers], outputCol="features")
-    lines = assembler.transform(hasher.transform(spark.read.parquet(written)))
+
+    def vectors(session: SparkSession) -> DataFrame:
+        return assembler.transform(hasher.transform(session.read.parquet(written)))
+
     classifier = LogisticRegression(featuresCol="features", labelCol="label",
                                     regParam=reg_param, elasticNetParam=0.0, maxIter=100)
-    scored = classifier.fit(lines.where(F.col("extracted_at") < F.lit(train_before))).transform(lines)
+    learned = vectors(small_scans(spark, TRAINING_MB)).where(F.col("extracted_at") < F.lit(train_before))
+    scored = classifier.fit(learned).transform(vectors(spark))
     return scored.select(*LINE_KEY, vector_to_array("probability")[1].alias("cancel_probability"))

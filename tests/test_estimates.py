@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgestar import jobs
 from lodgestar.plans import estimates, forecast
+from lodgestar.session import small_scans
 from lodgestar.sources.extract import read_extract
 from lodgestar.sources.warehouse import read_star
 from tests.conftest import data_dir
@@ -97,3 +98,11 @@ def test_forecast_back_test_beats_last_year(spark):
         F.avg(F.abs(F.col("last_year_bookings") - F.col("actual")) / F.col("actual"))
         .alias("n")).collect()[0]
     assert err.f < 0.10 and err.f < err.n
+
+
+def test_small_scans_read_less_per_task(spark, tmp_path):
+    spark.range(2_000_000, numPartitions=1).write.option("parquet.block.size", 1 << 20).parquet(f"{tmp_path}/ids")
+    small = small_scans(spark, 1).read.parquet(f"{tmp_path}/ids")
+    rows = small.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert rows[0] == 2_000_000 and rows[1] < 500_000
+    assert small.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
