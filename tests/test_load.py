@@ -12,6 +12,7 @@ from lodgestar.sources.extract import EXTRACT_SCHEMA, read_extract
 from lodgestar.sources.warehouse import DIMENSIONS, read_star
 from tests.conftest import data_dir
 from tests.helpers import duck
+from tests.test_relationships import small_star
 
 MONTH = ("CASE lower(trim(arrival_date_month)) " + " ".join(
     f"WHEN '{m}' THEN {i}" for i, m in enumerate(
@@ -323,8 +324,8 @@ def test_capped_load_stops_when_full_and_finds_all_when_scarce(spark, monkeypatc
     assert len(resolved) < len(facts.SLICES)
 
 
-def test_audit_counts_reports_only_after_dealing_them_out(spark, sf0001):
+def test_audit_counts_reports_only_after_dealing_them_out(spark):
     """Counting them where a table is read would hold all reports of a file in memory."""
-    plan = checks.constraint_audit(read_star(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    plan = checks.constraint_audit(small_star(spark))._jdf.queryExecution().executedPlan().toString()
     read = plan[plan.index("Generate"):]
     assert "HashAggregate" not in read and "Exchange hashpartitioning(mark" in plan[:plan.index("Generate")]
