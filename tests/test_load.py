@@ -329,3 +329,12 @@ def test_audit_counts_reports_only_after_dealing_them_out(spark):
     plan = checks.constraint_audit(small_star(spark))._jdf.queryExecution().executedPlan().toString()
     read = plan[plan.index("Generate"):]
     assert "HashAggregate" not in read and "Exchange hashpartitioning(mark" in plan[:plan.index("Generate")]
+
+
+def test_fact_load_numbers_keys_and_measures_instead_of_whole_lines(spark):
+    """Lookups come before the lines are shuffled and sorted to be numbered."""
+    star = small_star(spark)
+    lines = spark.createDataFrame([(None,) * len(EXTRACT_SCHEMA)], EXTRACT_SCHEMA)
+    found = facts.fact_booking(lines, {name: star.dimension(name) for name, _ in DIMENSIONS})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join [" in plan[plan.index("Window [row_number"):]
