@@ -18,6 +18,8 @@ from lodgestar.sources.extract import LINE_KEY
 
 LOADED_FILES = "_loaded_files"
 STAGED = "_staged_lines"
+# Extract columns that no table of the warehouse holds.
+NOT_LOADED = ["extracted_at", "agent", "company"]
 RESULT_SCHEMA = ("extract_file string, lines_read bigint, facts_loaded bigint, "
                  "rows_rejected bigint")
 
@@ -40,6 +42,15 @@ def lines_of_new_files(extract: DataFrame, done: DataFrame) -> DataFrame:
             .join(recorded, "extract_file", "left_anti"))
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each extract line once, with the columns that the warehouse holds.
+
+    The lines are dealt out by their key first. Otherwise they would be sorted twice,
+    where they are read too, and those of a large file do not fit into memory there.
+    """
+    return lines.drop(*NOT_LOADED).repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
+
+
 def incremental_extract_load(spark: SparkSession, extract: DataFrame, root: str) -> DataFrame:
     """Load the files of ``extract`` not recorded yet; return this run's file report."""
     done = loaded_files(spark, root)
@@ -53,7 +64,7 @@ def incremental_extract_load(spark: SparkSession, extract: DataFrame, root: str)
     # once (in this batch's partition of a staging table) and read back.
     tagged = F.lit(batch_id).cast("long")
     staged = f"{root.rstrip('/')}/{STAGED}"
-    growing.write_partition(new.dropDuplicates(LINE_KEY).withColumn(growing.BATCH, tagged), staged)
+    growing.write_partition(distinct_lines(new).withColumn(growing.BATCH, tagged), staged)
     lines = (spark.read.parquet(staged).where(F.col(growing.BATCH) == batch_id)
              .drop(growing.BATCH))
     growing.append_batch(spark, lines, root, batch_id)

@@ -338,3 +338,12 @@ def test_fact_load_numbers_keys_and_measures_instead_of_whole_lines(spark):
     found = facts.fact_booking(lines, {name: star.dimension(name) for name, _ in DIMENSIONS})
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Join [" in plan[plan.index("Window [row_number"):]
+
+
+def test_new_lines_are_sorted_only_after_dealing_them_out(spark):
+    lines = spark.createDataFrame([("a.csv", 1), ("a.csv", 1), ("a.csv", 2)], "extract_file string, source_line long")
+    lines = lines.withColumns({"hotel": F.lit("City Hotel"), "agent": F.col("extract_file"), "country": F.col("extract_file")})
+    found = incremental.distinct_lines(lines)
+    assert sorted(map(tuple, found.select("source_line", "country").collect())) == [(1, "a.csv"), (2, "a.csv")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.rindex("Exchange"):] and "agent" not in found.columns
