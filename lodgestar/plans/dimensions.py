@@ -98,9 +98,11 @@ def _finish(df: DataFrame, spec: DimensionSpec, order_cols: list[str],
 def distinct_attributes(extract: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Distinct attribute combinations with comparison columns ``__n_<name>``.
 
-    Two hash aggregations: the first removes repeats of (comparison form,
+    Two aggregations: the first removes repeats of (comparison form,
     spelling), which shrinks the input to its distinct values map-side; the
-    second picks one spelling per comparison group over that small set.
+    second picks one spelling per comparison group over that small set. Dealing
+    the spellings out in between keeps the planner from merging the two into one
+    aggregation, which would sort every extract row.
     """
     if spec.table == "dim_date":
         return distinct_dates(extract)
@@ -116,7 +118,7 @@ def distinct_attributes(extract: DataFrame, spec: DimensionSpec) -> DataFrame:
     text = [a.name for a in spec.attributes if a.text]
     if not text:
         return spellings
-    return spellings.groupBy(*group_cols).agg(*[F.min(t).alias(t) for t in text])
+    return spellings.repartition(*group_cols).groupBy(*group_cols).agg(*[F.min(t).alias(t) for t in text])
 
 
 def distinct_dates(extract: DataFrame) -> DataFrame:

@@ -347,3 +347,13 @@ def test_new_lines_are_sorted_only_after_dealing_them_out(spark):
     assert sorted(map(tuple, found.select("source_line", "country").collect())) == [(1, "a.csv"), (2, "a.csv")]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan[plan.rindex("Exchange"):] and "agent" not in found.columns
+
+
+@pytest.mark.parametrize("table, shown, smallest", [("dim_hotel", "hotel_type", "CITY HOTEL"), ("dim_guest", "country", "PRT")])
+def test_dimension_build_does_not_sort_extract_lines(spark, table, shown, smallest):
+    """Repeats are dropped by hashing where the lines are read; only distinct spellings may be sorted."""
+    lines = _rows(spark, [{}, {"hotel": "city hotel ", "country": "prt"}, {"hotel": "CITY HOTEL", "country": "Prt "}])
+    found = dimensions.distinct_attributes(lines, dimensions.SPECS[table])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.rindex("Exchange"):]
+    assert [r[shown] for r in found.collect()] == [smallest]
