@@ -23,7 +23,7 @@ from lodgestar.operators.rollup import fact_rollup
 from lodgestar.plans.analytics import total_cancellations
 from lodgestar.plans.checks import orphan_foreign_keys
 from lodgestar.plans.dimensions import SPECS, build_dimension
-from lodgestar.plans.facts import fact_booking, loadable, reject_bookings
+from lodgestar.plans.facts import fact_booking, reject_bookings, reject_reason
 from lodgestar.sources.warehouse import (DIMENSIONS, FACT, Star, TABLE_SCHEMAS, conform_table,
                                          write_table,
                                          read_existing)
@@ -152,10 +152,15 @@ def load_reconciliation(spark: SparkSession, extract: DataFrame, run_dir: str) -
 def reconcile(extract: DataFrame, star: Star, rejects: DataFrame) -> DataFrame:
     """The checks of ``load_reconciliation`` for a warehouse that is already built."""
     spark = extract.sparkSession
-    flat = loadable(extract).agg(
-        F.sum(exact(F.col("adr") * (F.col("stays_in_week_nights")
-                                    + F.col("stays_in_weekend_nights")))).alias("revenue"),
-        F.sum("is_canceled").cast("double").alias("cancellations"))
+    amount = exact(F.col("adr") * (F.col("stays_in_week_nights") + F.col("stays_in_weekend_nights")))
+    # One pass over the extract gives all that is expected of the load.
+    flat = extract.withColumn("__loads", reject_reason().isNull()).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.when(F.col("__loads"), amount)).alias("revenue"),
+        F.sum(F.when(F.col("__loads"), F.col("is_canceled"))).alias("cancellations"))
+    expected = flat.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.lit("expected").alias("kind"), F.col(name).cast("double").alias("v"))
+        for name in flat.columns])))
+
     def value(df: DataFrame, name: str, kind: str, column) -> DataFrame:
         return df.select(F.lit(name).alias("check_name"), F.lit(kind).alias("kind"),
                          column.cast("double").alias("v"))
@@ -163,13 +168,11 @@ def reconcile(extract: DataFrame, star: Star, rejects: DataFrame) -> DataFrame:
     facts_n = star.fact.agg(F.count(F.lit(1)).alias("n"))
     rejects_n = rejects.agg(F.count(F.lit(1)).alias("n"))
     parts = [
-        value(extract.agg(F.count(F.lit(1)).alias("n")), "rows", "expected", F.col("n")),
+        expected,
         value(facts_n, "rows", "actual", F.col("n")),
         value(rejects_n, "rows", "actual", F.col("n")),
-        value(flat, "revenue", "expected", F.col("revenue")),
         value(fact_rollup(star.fact, [(star.hotel, "hotel_id")], [], ["revenue"]), "revenue",
               "actual", F.col("revenue")),
-        value(flat, "cancellations", "expected", F.col("cancellations")),
         value(total_cancellations(star), "cancellations", "actual",
               F.col("total_cancellations")),
         value(spark.range(1), "orphans", "expected", F.lit(0)),

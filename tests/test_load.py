@@ -357,3 +357,13 @@ def test_dimension_build_does_not_sort_extract_lines(spark, table, shown, smalle
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan[plan.rindex("Exchange"):]
     assert [r[shown] for r in found.collect()] == [smallest]
+
+
+def test_reconciliation_reads_the_extract_once(spark):
+    lines = _rows(spark, [{}, {"is_canceled": 1}, {"adults": None, "is_canceled": 1}, {"adr": None}])
+    star = small_star(spark)
+    found = refresh.reconcile(lines, star, lines.where(F.col("adults").isNull()))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ExistingRDD[extract_file") == 2  # the extract, and the rejects made from it
+    expected = {r.check_name: r.expected for r in found.collect()}
+    assert expected == {"rows": 4, "revenue": 600, "cancellations": 1, "orphans": 0}
